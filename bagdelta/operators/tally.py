@@ -128,6 +128,19 @@ class VariantTally:
             aggs.append(F.sum(F.when(~F.col("__old") & hit, F.col("__w")).otherwise(0)).alias(f"__n{v}"))
         self.merged_cols = [f"__m{i}" for i in range(len(keys))]
         self.wide = both.groupBy(*self.merged_cols).agg(*aggs)
+        self._raw: DataFrame | None = None
+        self._merged: DataFrame | None = None
+
+    def staged(self) -> VariantTally:
+        """Write the per-key form once under the shared folder and read it from there.
+
+        Worth it when many comparisons are derived from one tally in one job:
+        each then scans the saved tally instead of carrying its plan.
+        """
+        from bagdelta.sources.catalog import stage
+
+        self._raw = stage(self.raw(), "variant_tally")
+        return self
 
     def _variants(self) -> Column:
         return F.array(*[
@@ -155,6 +168,8 @@ class VariantTally:
         ``__grp_old`` (old rows of its merged key) and ``__blank`` (merged key
         blank in every column).
         """
+        if self._raw is not None:
+            return self._raw
         olds = F.filter(self._variants(), lambda x: x["oc"] > 0)
         grp_old = sum((F.col(f"__o{v}") for v in range(self.patterns)), F.lit(0).cast("long"))
         exploded = self.wide.select(
@@ -170,7 +185,7 @@ class VariantTally:
             .alias(k)
             for i, k in enumerate(self.keys)
         ]
-        return exploded.select(
+        self._raw = exploded.select(
             *key_cols,
             F.col("oc"),
             F.col("nc"),
@@ -179,6 +194,7 @@ class VariantTally:
             "__grp_old",
             "__blank",
         )
+        return self._raw
 
     def merged(self) -> DataFrame:
         """One row per merged key: the keys as shown, ``oc`` and ``nc``.
@@ -187,6 +203,8 @@ class VariantTally:
         blank if any row of the merged key (either side) stores the blank
         there, else NULL.
         """
+        if self._merged is not None:
+            return self._merged
         shown = []
         for i, k in enumerate(self.keys):
             stored = sum(
@@ -198,4 +216,5 @@ class VariantTally:
             )
         oc = sum((F.col(f"__o{v}") for v in range(self.patterns)), F.lit(0).cast("long"))
         nc = sum((F.col(f"__n{v}") for v in range(self.patterns)), F.lit(0).cast("long"))
-        return self.wide.select(*shown, oc.alias("oc"), nc.alias("nc"))
+        self._merged = self.wide.select(*shown, oc.alias("oc"), nc.alias("nc"))
+        return self._merged

@@ -85,11 +85,12 @@ def forms_agreement(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Data
 
     ``form, keys..., nc, form_rows, default_rows``: one row per spelling and
     distinct row value whose number of copies differs (NULL equal to NULL).
-    All spellings and defaults come from one variant tally; each default is
-    fanned out to its spellings with an array, not a join.
+    All spellings and defaults come from one variant tally, shuffled once and
+    staged; each default is fanned out to its spellings with an array,
+    not a join.
     """
     keys = list(keys)
-    vt = VariantTally(old, new, keys)
+    vt = VariantTally(old, new, keys).staged()
     raw = vt.raw()
     defaults = {
         "new_keys": as_key_count(select_new(raw, keys), keys, "new_keys"),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from bagdelta.operators.quota import take_per_key
 from bagdelta.operators.tally import tally
-from bagdelta.sources.catalog import ensure_checkpoint_dir, table_location
+from bagdelta.sources.catalog import stage, table_location
 
 
 def append_missing(
@@ -36,7 +36,6 @@ def append_missing(
     rows carry ``flag = true``.
     """
     keys = list(keys)
-    ensure_checkpoint_dir(spark)
     target = spark.table(table)
     data_cols = [c for c in target.columns if c != flag]
     short = (
@@ -45,7 +44,7 @@ def append_missing(
         .select(*keys, (F.col("nc") - F.col("oc")).alias("quota"))
     )
     rows = take_per_key(replacement.select(*data_cols), keys, short)
-    added = rows.select(*data_cols, F.lit(True).alias(flag)).checkpoint(eager=True)
+    added = stage(rows.select(*data_cols, F.lit(True).alias(flag)), f"append_{table}")
     added.select(*target.columns).write.insertInto(table)
     return spark.table(table)
 
@@ -58,7 +57,6 @@ def sync_into(
     Rows of the result carry ``origin`` = ``kept`` or ``inserted``.
     """
     keys = list(keys)
-    ensure_checkpoint_dir(spark)
     target = spark.table(table)
     data_cols = [c for c in target.columns if c != origin]
     current = target.select(*data_cols)

@@ -56,6 +56,20 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return os.path.join(shared_dir(spark), "bagdelta", job, digest)
 
 
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and return it read back.
+
+    Cuts the lineage of an intermediate that several later steps scan, so
+    each reads the saved files instead of recomputing or carrying its plan.
+    The folder is named after ``purpose`` and the plan's semantic hash, so a
+    rerun of the same job replaces its own files.
+    """
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), "bagdelta", "staged", f"{purpose}-{df.semanticHash() & 0xFFFFFFFF:08x}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     """Where table ``name`` keeps its files."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
@@ -119,24 +133,22 @@ def with_row_id(
 ) -> DataFrame:
     """Number rows ``start, start + step, ...`` without gaps in ``order_by`` order.
 
-    Rows are range-partitioned and sorted, then checkpointed so every
-    partition keeps its rows; each partition's offset is the number of rows in
+    Rows are range-partitioned and sorted, then staged with their partition
+    number and position, so later steps see one fixed layout; each
+    partition's offset is the number of rows in
     the partitions before it (a table with one row per partition), and a
     row's id is its offset plus its position inside its partition. Nothing
     runs in a single task except the offsets, which are as many as there are
     partitions. Rows tied on every ``order_by`` column are numbered in an
     arbitrary order.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    staged = (
-        df.orderBy(*order_by)
-        .select(
+    staged = stage(
+        df.orderBy(*order_by).select(
             "*",
             F.spark_partition_id().alias("__part"),
             F.monotonically_increasing_id().alias("__mid"),
-        )
-        .checkpoint(eager=True)
+        ),
+        "row_id",
     )
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
