@@ -12,9 +12,10 @@ counts. Each form here returns exactly the rows its spelling returns.
 Two plans are provided for every form and give the same bag of rows:
 
 ``plan="tally"`` (default)
-    Derived from one :class:`~bagdelta.operators.tally.VariantTally`: a
-    single shuffle with map-side combining, no join. Forms of one comparison
-    share that exchange when they appear in one query. ``not_in`` forms add
+    Derived from one shuffle with map-side combining and no join: the plain
+    per-key tally for ``strict`` and ``safe`` spellings, and a
+    :class:`~bagdelta.operators.tally.VariantTally` for ``sentinel`` ones
+    (or for all, when one is passed in to be shared). ``not_in`` forms add
     one distinct and one join per tested column (see :mod:`.not_in`).
 ``plan="join"``
     The spelling's own shape over counted tables: ``left`` joins, a
@@ -30,9 +31,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bagdelta.functions.keys import all_null, blanks_for, check_policy, key_match, merged
+from bagdelta.functions.keys import all_null, blanks_for, check_policy, key_match, merged, null_pattern
 from bagdelta.operators.not_in import not_in_rows
-from bagdelta.operators.tally import VariantTally
+from bagdelta.operators.tally import VariantTally, tally
 
 # Every spelling: name -> (meaning, via, nulls).
 FORMS: dict[str, tuple[str, str, str]] = {
@@ -78,9 +79,13 @@ def offered(meaning: str, nulls: str) -> list[str]:
 # ---------------------------------------------------------------------------
 
 
-def _tally_rows(meaning: str, via: str, nulls: str, vt: VariantTally) -> DataFrame:
-    keys = vt.keys
-    r = vt.raw()
+def _plain_raw(old, new, keys, old_count, new_count) -> DataFrame:
+    """Per-key counts with the NULL pattern: enough for the strict and safe spellings."""
+    t = tally(old, new, keys, old_count=old_count, new_count=new_count)
+    return t.withColumn("__pattern", null_pattern([F.col(k) for k in keys]))
+
+
+def _tally_rows(meaning: str, via: str, nulls: str, r: DataFrame, keys, vt: VariantTally | None) -> DataFrame:
     nc, oc = F.col("nc"), F.col("oc")
     in_new = nc > 0
     # Under strict equality a key matches only if it holds no NULL; it then
@@ -262,12 +267,14 @@ def run_form(
         return _join_rows(meaning, via, nulls, old, new, keys, blanks, old_count, new_count)
     if plan != "tally":
         raise ValueError(f"unknown plan {plan!r}")
-    vt = variant_tally or VariantTally(
-        old, new, keys, blanks=blanks, old_count=old_count, new_count=new_count
-    )
+    keys = list(keys)
+    vt = variant_tally
+    if vt is None and nulls == "sentinel":
+        vt = VariantTally(old, new, keys, blanks=blanks, old_count=old_count, new_count=new_count)
+    raw = vt.raw() if vt is not None else _plain_raw(old, new, keys, old_count, new_count)
     if via == "not_in":
-        return not_in_rows(meaning, vt.raw(), vt.keys)
-    return _tally_rows(meaning, via, nulls, vt)
+        return not_in_rows(meaning, raw, keys)
+    return _tally_rows(meaning, via, nulls, raw, keys, vt)
 
 
 def form(

@@ -22,12 +22,11 @@ from pyspark.sql import functions as F
 
 
 def _stats(counted_old: DataFrame, cols: Sequence[str]) -> tuple[Column, list[Column]]:
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.max(F.col(c).isNull()).alias(f"__null{i}") for i, c in enumerate(cols)]
-    row = counted_old.agg(*aggs)
-    empty = row.select(F.col("__rows") == 0).scalar()
-    has_null = [row.select(F.coalesce(F.col(f"__null{i}"), F.lit(False))).scalar() for i in range(len(cols))]
-    return empty, has_null
+    fields = [(F.count(F.lit(1)) == 0).alias("empty")]
+    fields += [F.coalesce(F.max(F.col(c).isNull()), F.lit(False)).alias(f"null{i}") for i, c in enumerate(cols)]
+    # One scalar subquery, evaluated once, carries every statistic.
+    stats = counted_old.agg(F.struct(*fields).alias("s")).scalar()
+    return stats["empty"], [stats[f"null{i}"] for i in range(len(cols))]
 
 
 def _mark_seen(cand: DataFrame, counted_old: DataFrame, col: str, i: int) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -61,12 +62,12 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
 
     Cuts the lineage of an intermediate that several later steps scan, so
     each reads the saved files instead of recomputing or carrying its plan.
-    The folder is named after ``purpose`` and the plan's semantic hash, so a
-    rerun of the same job replaces its own files.
+    Every call writes a new folder, named after ``purpose``, and never
+    touches files it did not write.
     """
     spark = df.sparkSession
-    path = os.path.join(shared_dir(spark), "bagdelta", "staged", f"{purpose}-{df.semanticHash() & 0xFFFFFFFF:08x}")
-    df.write.mode("overwrite").parquet(path)
+    path = os.path.join(shared_dir(spark), "bagdelta", "staged", f"{purpose}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
