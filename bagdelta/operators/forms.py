@@ -85,7 +85,15 @@ def _plain_raw(old, new, keys, old_count, new_count) -> DataFrame:
     return t.withColumn("__pattern", null_pattern([F.col(k) for k in keys]))
 
 
-def _tally_rows(meaning: str, via: str, nulls: str, r: DataFrame, keys, vt: VariantTally | None) -> DataFrame:
+def spelling_cells(meaning: str, via: str, nulls: str, all_null: int | None = None) -> tuple[Column, Column]:
+    """A spelling as per-key expressions over a per-key tally.
+
+    Returns ``(keep, values)``: the spelling reports a key when ``keep`` holds,
+    once for each element of ``values`` (the ``nc`` of each output row, NULL
+    for new keys). Sentinel spellings read the variant-tally columns
+    ``__olds``, ``__grp_old`` and ``__blank``; ``all_null`` is the pattern of
+    a key whose columns are all NULL.
+    """
     nc, oc = F.col("nc"), F.col("oc")
     in_new = nc > 0
     # Under strict equality a key matches only if it holds no NULL; it then
@@ -95,34 +103,25 @@ def _tally_rows(meaning: str, via: str, nulls: str, r: DataFrame, keys, vt: Vari
     # padding (read as blanks)", which is false for an all-blank key.
     drops_blank = nulls == "sentinel" and via in ("left_join", "lateral")
 
-    if meaning == "new_keys":
-        if nulls == "strict":
-            cond = in_new & ~strict_match
-        elif nulls == "safe":
-            cond = in_new & (oc == 0)
-        else:
-            cond = in_new & (F.col("__grp_old") == 0)
-        if drops_blank:
-            cond = cond & ~F.col("__blank")
-        return r.where(cond).select(*keys)
-
-    if meaning == "changed_counts":
-        if nulls == "strict":
-            cond = in_new & ~(strict_match & (oc == nc))
-        elif nulls == "safe":
-            cond = in_new & (oc != nc)
+    if meaning in ("new_keys", "changed_counts"):
+        if meaning == "new_keys":
+            matched = {"strict": strict_match, "safe": oc > 0, "sentinel": F.col("__grp_old") > 0}[nulls]
+            value = F.lit(None).cast("long")
         else:
-            cond = in_new & ~F.exists("__olds", lambda x: x["oc"] == nc)
+            matched = {
+                "strict": strict_match & (oc == nc),
+                "safe": oc == nc,
+                "sentinel": F.exists("__olds", lambda x: x["oc"] == nc),
+            }[nulls]
+            value = nc
+        keep = in_new & ~matched
         if drops_blank:
-            cond = cond & ~F.col("__blank")
-        return r.where(cond).select(*keys, "nc")
+            keep = keep & ~F.col("__blank")
+        return keep, F.array(value)
 
-    # surplus
     if nulls == "strict":
-        return r.where(in_new & (~strict_match | (oc < nc))).select(
-            *keys, F.when(strict_match, nc - oc).otherwise(nc).alias("nc")
-        )
-    all_pattern = F.lit(vt.all_null)
+        return in_new & (~strict_match | (oc < nc)), F.array(F.when(strict_match, nc - oc).otherwise(nc))
+    all_pattern = F.lit(all_null)
     if via == "union":
         from_unmatched = (F.col("__grp_old") == 0) | F.exists(
             "__olds", lambda x: (x["pattern"] == all_pattern) & (x["oc"] != nc)
@@ -143,7 +142,45 @@ def _tally_rows(meaning: str, via: str, nulls: str, r: DataFrame, keys, vt: Vari
             lambda y: y.isNotNull(),
         )
         values = F.when(F.size("__olds") == 0, F.array(nc)).otherwise(per_match)
-    return r.where(in_new).select(*keys, F.explode(values).alias("nc"))
+    return in_new & (F.size(values) > 0), values
+
+
+def default_cells(meaning: str) -> tuple[Column, Column]:
+    """The intended comparison (NULL matching NULL) as per-key expressions."""
+    nc, oc = F.col("nc"), F.col("oc")
+    if meaning == "new_keys":
+        return (nc > 0) & (oc == 0), F.array(F.lit(None).cast("long"))
+    if meaning == "changed_counts":
+        return (nc > 0) & (nc != oc), F.array(nc)
+    return nc > oc, F.array(nc - oc)
+
+
+def fused_rows(r: DataFrame, keys: Sequence[str], cells: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+    """Rows of many comparisons from one scan: ``name, keys..., nc``.
+
+    ``cells`` maps a name to its ``(keep, values)`` expressions; every key row
+    emits one ``(name, nc)`` per value of each comparison that keeps it.
+    """
+    empty = F.array().cast("array<struct<name:string,nc:bigint>>")
+
+    def tag(name: str):
+        return lambda v: F.struct(F.lit(name).alias("name"), v.cast("long").alias("nc"))
+
+    tagged = [
+        F.coalesce(F.when(keep, F.transform(values, tag(name))), empty)
+        for name, (keep, values) in cells.items()
+    ]
+    return r.select(*keys, F.inline(F.flatten(F.array(*tagged)))).select("name", *keys, "nc")
+
+
+def _tally_rows(meaning: str, via: str, nulls: str, r: DataFrame, keys, vt: VariantTally | None) -> DataFrame:
+    keep, values = spelling_cells(meaning, via, nulls, vt.all_null if vt is not None else None)
+    rows = r.where(keep)
+    if meaning == "surplus" and nulls == "sentinel":
+        return rows.select(*keys, F.explode(values).alias("nc"))
+    if meaning == "new_keys":
+        return rows.select(*keys)
+    return rows.select(*keys, values[0].alias("nc"))
 
 
 # ---------------------------------------------------------------------------

@@ -130,6 +130,7 @@ class VariantTally:
         self.wide = both.groupBy(*self.merged_cols).agg(*aggs)
         self._raw: DataFrame | None = None
         self._merged: DataFrame | None = None
+        self._staged = False
 
     def staged(self) -> VariantTally:
         """Write the per-key form once under the shared folder and read it from there.
@@ -140,6 +141,7 @@ class VariantTally:
         from bagdelta.sources.catalog import stage
 
         self._raw = stage(self.raw(), "variant_tally")
+        self._staged = True
         return self
 
     def _variants(self) -> Column:
@@ -165,8 +167,8 @@ class VariantTally:
         Columns: the keys, ``oc``, ``nc``, and for the sentinel forms
         ``__pattern`` (this key's NULL mask), ``__olds`` (the old patterns of
         its merged key, as ``array<struct<pattern, oc, nc>>`` with ``oc > 0``),
-        ``__grp_old`` (old rows of its merged key) and ``__blank`` (merged key
-        blank in every column).
+        ``__grp_old`` (old rows of its merged key), ``__blank`` (merged key
+        blank in every column) and the merged key columns ``__m{i}``.
         """
         if self._raw is not None:
             return self._raw
@@ -193,6 +195,7 @@ class VariantTally:
             "__olds",
             "__grp_old",
             "__blank",
+            *self.merged_cols,
         )
         return self._raw
 
@@ -205,6 +208,13 @@ class VariantTally:
         """
         if self._merged is not None:
             return self._merged
+        if self._staged:
+            # Regroup the saved per-key rows (at most 2**len(keys) per merged key);
+            # max() shows the blank when some key stores it and NULL otherwise.
+            self._merged = self._raw.groupBy(*self.merged_cols).agg(
+                *[F.max(k).alias(k) for k in self.keys], F.sum("oc").alias("oc"), F.sum("nc").alias("nc")
+            ).select(*self.keys, "oc", "nc")
+            return self._merged
         shown = []
         for i, k in enumerate(self.keys):
             stored = sum(

@@ -14,8 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagdelta.operators.compare import select_changed, select_new, select_surplus
-from bagdelta.operators.forms import FORMS, as_key_count, run_form
+from bagdelta.operators.compare import MEANINGS
+from bagdelta.operators.forms import FORMS, as_key_count, default_cells, fused_rows, run_form, spelling_cells
+from bagdelta.operators.not_in import not_in_rows
 from bagdelta.operators.tally import VariantTally
 from bagdelta.sources.catalog import drop_if_exists, materialize
 
@@ -85,29 +86,32 @@ def forms_agreement(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Data
 
     ``form, keys..., nc, form_rows, default_rows``: one row per spelling and
     distinct row value whose number of copies differs (NULL equal to NULL).
-    All spellings and defaults come from one variant tally, shuffled once and
-    staged; each default is fanned out to its spellings with an array,
-    not a join.
+    The variant tally is shuffled once and staged; one scan of it yields the
+    rows of every spelling but ``NOT IN`` and another the three defaults,
+    each fanned out to its spellings through a map of names, not a join.
     """
     keys = list(keys)
     vt = VariantTally(old, new, keys).staged()
     raw = vt.raw()
-    defaults = {
-        "new_keys": as_key_count(select_new(raw, keys), keys, "new_keys"),
-        "changed_counts": select_changed(raw, keys),
-        "surplus": select_surplus(raw, keys),
+    cells = {
+        name: spelling_cells(meaning, via, nulls, vt.all_null)
+        for name, (meaning, via, nulls) in FORMS.items() if via != "not_in"
     }
     one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    parts = []
-    for name, (meaning, via, nulls) in FORMS.items():
-        rows = as_key_count(run_form(meaning, via, nulls, old, new, keys, variant_tally=vt), keys, meaning)
-        parts.append(rows.select(F.lit(name).alias("form"), *keys, "nc", one.alias("__f"), zero.alias("__d")))
-    for meaning, rows in defaults.items():
-        names = [name for name, spec in FORMS.items() if spec[0] == meaning]
-        parts.append(rows.select(
-            F.explode(F.array(*[F.lit(n) for n in names])).alias("form"),
-            *keys, F.col("nc").cast("long").alias("nc"), zero.alias("__f"), one.alias("__d"),
-        ))
+    parts = [fused_rows(raw, keys, cells).select(F.col("name").alias("form"), *keys, "nc",
+                                                 one.alias("__f"), zero.alias("__d"))]
+    for name, (meaning, via, _) in FORMS.items():
+        if via == "not_in":
+            rows = as_key_count(not_in_rows(meaning, raw, keys), keys, meaning)
+            parts.append(rows.select(F.lit(name).alias("form"), *keys, "nc", one.alias("__f"), zero.alias("__d")))
+    names_of = F.create_map(*[
+        part for meaning in MEANINGS
+        for part in (F.lit(meaning), F.array(*[F.lit(n) for n, spec in FORMS.items() if spec[0] == meaning]))
+    ])
+    defaults = fused_rows(raw, keys, {meaning: default_cells(meaning) for meaning in MEANINGS})
+    parts.append(defaults.select(
+        F.explode(F.element_at(names_of, F.col("name"))).alias("form"), *keys, "nc", zero.alias("__f"), one.alias("__d")
+    ))
     counted = reduce(DataFrame.unionByName, parts).groupBy("form", *keys, "nc").agg(
         F.sum("__f").alias("form_rows"), F.sum("__d").alias("default_rows")
     )

@@ -67,3 +67,27 @@ def test_dispatch_of_a_small_pair(spark):
     req = spark.createDataFrame([(1, 7, None, None), (2, 1, "strict", "left_join"), (3, 1, "bogus", None)], SCHEMA)
     got = dispatch(req, old, new, ["id1", "id2"])
     assert bag(got) == bag([(1, 1, 1, 1), (1, 0, 1, 1), (2, None, 1, None), (2, 0, 1, None)])
+
+
+def test_forms_agreement_equals_comparing_each_spelling_with_its_default(spark):
+    from collections import Counter
+
+    from bagdelta.operators.compare import changed_counts, new_keys, surplus_counts
+    from bagdelta.operators.forms import form
+    from bagdelta.plans.scenarios import forms_agreement
+
+    old, new = read_pair(spark, os.path.join(data_root(), "odd"), "data")
+    keys = ["id1", "id2"]
+    defaults = {
+        "new_keys": Counter((r[0], r[1], None) for r in new_keys(old, new, keys).collect()),
+        "changed_counts": Counter(tuple(r) for r in changed_counts(old, new, keys).collect()),
+        "surplus": Counter(tuple(r) for r in surplus_counts(old, new, keys).collect()),
+    }
+    expected = Counter()
+    for name, (meaning, _, _) in FORMS.items():
+        rows = form(name, old, new, keys).collect()
+        got = Counter((r[0], r[1], r[2] if meaning != "new_keys" else None) for r in rows)
+        for value in set(got) | set(defaults[meaning]):
+            if got[value] != defaults[meaning][value]:
+                expected[(name, *value, got[value], defaults[meaning][value])] += 1
+    assert bag(forms_agreement(old, new, keys)) == expected
