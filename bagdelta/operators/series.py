@@ -105,3 +105,43 @@ def replay_max_state(series: DataFrame, keys: Sequence[str], load: str = "snapsh
         F.max("cnt").alias("final_rows"),
         F.count_if("grew").cast("long").alias("growth_steps"),
     )
+
+
+def load_profile(
+    series: DataFrame, keys: Sequence[str], load: str = "snapshot_no", arrived: str = "loaded_at"
+) -> DataFrame:
+    """One row per load: its rows, keys, NULL-key rows, late rows and rows lost.
+
+    A row is late when it arrived after the first row of the next load.
+    ``rows_lost`` sums, over keys, how many rows the load has fewer than its
+    predecessor (NULL for the first load). The next load's first arrival is
+    looked up in a map with one entry per load, built by a scalar subquery.
+    """
+    keys = check_keys(series, keys)
+    firsts = series.groupBy(load).agg(F.min(arrived).alias("first"))
+    following = F.lead("first").over(Window.orderBy(load))
+    next_first = (
+        firsts.select(load, following.alias("next"))
+        .agg(F.map_from_entries(F.collect_list(F.struct(load, "next"))).alias("m"))
+        .select("m")
+        .scalar()
+    )
+    late = F.coalesce(F.col(arrived) > F.try_element_at(next_first, F.col(load)), F.lit(False))
+    no_key = F.lit(False)
+    for k in keys:
+        no_key = no_key | F.col(k).isNull()
+    per_key = series.select(load, *keys, late.alias("__late"), no_key.alias("__null")).groupBy(load, *keys).agg(
+        F.count(F.lit(1)).alias("__rows"), F.count_if("__late").alias("__late"), F.max("__null").alias("__null")
+    )
+    per_load = per_key.groupBy(load).agg(
+        F.sum("__rows").alias("rows"),
+        F.count(F.lit(1)).alias("keys"),
+        F.coalesce(F.sum(F.when(F.col("__null"), F.col("__rows"))), F.lit(0)).cast("long").alias("null_key_rows"),
+        F.sum("__late").cast("long").alias("late_rows"),
+    )
+    lost = load_pairs(series, keys, load).groupBy(load).agg(
+        F.sum(F.greatest(F.col("prev") - F.col("cur"), F.lit(0))).alias("rows_lost")
+    )
+    return per_load.join(lost, load, "left").select(
+        load, "rows", "keys", "null_key_rows", "late_rows", "rows_lost"
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bagdelta.operators import bags, summary
+from bagdelta.operators import bags, restyle, summary
 from bagdelta.operators.compare import changed_counts, lost_keys, new_keys, surplus_counts
 from bagdelta.sources.tables import CODED_KEYS, read_pair
 
@@ -51,6 +51,16 @@ def coded_surplus_counts_sentinel(spark: SparkSession, folder: str) -> DataFrame
     return surplus_counts(*_pair(spark, folder), KEYS, nulls="sentinel")
 
 
+def coded_changed_counts_sentinel(spark: SparkSession, folder: str) -> DataFrame:
+    """Changed counts of text keys when NULL equals the blank of its column."""
+    return changed_counts(*_pair(spark, folder), KEYS, nulls="sentinel")
+
+
+def coded_restyled_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """New text keys that are an original key written in another style (case, spaces, Unicode form)."""
+    return restyle.restyled_keys(*_pair(spark, folder), KEYS)
+
+
 def coded_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Text keys of each load holding a NULL or more than one row."""
     old, new = _pair(spark, folder)

@@ -53,6 +53,12 @@ def series_max_state(spark: SparkSession, folder: str) -> DataFrame:
 FEED_TABLES = ("original_data", "replacement_data", "original_coded", "replacement_coded", "snapshot_series")
 
 
+def series_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per load: rows, keys, NULL-key rows, late rows and rows lost since the previous load."""
+    df = read_table(spark, folder, "snapshot_series", [*_COLUMNS, "loaded_at"])
+    return series.load_profile(df, KEYS)
+
+
 def feed_row_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Feed row numbers delivered more than once, per raw table."""
     tables = {name: read_table(spark, folder, name, ["feed_row"]) for name in FEED_TABLES}
