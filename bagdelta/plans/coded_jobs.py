@@ -9,10 +9,12 @@ jobs, where NULL reads as ``''`` in text columns and as 0 in ``seq``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bagdelta.operators import bags, restyle, summary
 from bagdelta.operators.compare import changed_counts, lost_keys, new_keys, surplus_counts
-from bagdelta.sources.tables import CODED_KEYS, read_pair
+from bagdelta.plans.upkeep import init_table, sync_into
+from bagdelta.sources.tables import CODED_KEYS, SCHEMAS, read_pair
 
 KEYS = CODED_KEYS
 
@@ -61,6 +63,16 @@ def coded_restyled_keys(spark: SparkSession, folder: str) -> DataFrame:
     return restyle.restyled_keys(*_pair(spark, folder), KEYS)
 
 
+def coded_policy_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per new text key, whether the strict, safe and sentinel policies report it.
+
+    Sizes how much of the new-key report rests on NULL sites and on sites
+    stored as ``''``: a key only ``strict`` reports holds a NULL that the
+    original also holds, and one ``sentinel`` drops has a blank twin there.
+    """
+    return summary.policy_matrix(*_pair(spark, folder), KEYS)
+
+
 def coded_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Text keys of each load holding a NULL or more than one row."""
     old, new = _pair(spark, folder)
@@ -77,3 +89,17 @@ def coded_compare_rows(spark: SparkSession, folder: str) -> DataFrame:
     cols = [*KEYS, "amount_cents"]
     old, new = read_pair(spark, folder, "coded", cols)
     return bags.compare_bags(old, new, cols)
+
+
+def sync_coded_to_replacement(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the text-keyed original into table ``coded_synced`` and merge the replacement in.
+
+    Afterwards each text key has the replacement's row count; ``origin`` is
+    ``kept`` for original rows left in place and ``inserted`` for added rows.
+    Keys compare exactly, so a restyled code is deleted under its old
+    spelling and inserted under its new one.
+    """
+    cols = [f.name for f in SCHEMAS["original_coded"].fields]
+    old, new = read_pair(spark, folder, "coded", cols)
+    init_table(spark, "coded_synced", old.withColumn("origin", F.lit("kept")))
+    return sync_into(spark, "coded_synced", new, KEYS, origin="origin")

@@ -3,6 +3,7 @@
 import pytest
 
 from bagdelta.operators.compare import changed_counts, new_keys, surplus_counts
+from bagdelta.operators import summary
 from bagdelta.operators.forms import FORMS, form
 from conftest import bag, frame
 
@@ -157,3 +158,25 @@ def test_edge_case(spark, case, plan):
     for name, (meaning, _, _) in FORMS.items():
         expected = overrides.get(name, defaults[meaning])
         assert bag(form(name, old, new, K, plan=plan)) == bag(expected), (case, name, plan)
+
+
+def test_policy_matrix_on_text_keys(spark):
+    # Made-up text keys: a NULL site, a blank site, a code in another case.
+    schema = "acct_code string, site string, seq int"
+    old = frame(spark, [("A1", N, 1), ("B2", "", 2), ("C3", "x", N), ("d4", "y", 4)], schema)
+    new = frame(
+        spark,
+        [("A1", N, 1), ("B2", N, 2), ("C3", "x", 0), ("D4", "y", 4), ("D4", "y", 4), ("E5", "z", 5)],
+        schema,
+    )
+    got = bag(summary.policy_matrix(old, new, ["acct_code", "site", "seq"]))
+    assert got == bag([
+        ("A1", N, 1, True, False, False),
+        ("B2", N, 2, True, True, False),
+        ("C3", "x", 0, True, True, False),
+        ("D4", "y", 4, True, True, True),
+        ("E5", "z", 5, True, True, True),
+    ])
+    # Each policy implies the one before it.
+    for r in got:
+        assert r[3] and (r[4] or not r[5])

@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from bagdelta.operators.quota import take_per_key
-from bagdelta.plans import pair_jobs
+from bagdelta.plans import coded_jobs, pair_jobs
 from bagdelta.plans.upkeep import append_missing, init_table, sync_into
 from conftest import bag, data_root
 
@@ -69,3 +69,26 @@ def test_init_table_replaces_an_earlier_table(spark):
     df = spark.createDataFrame([(1, 1)], "id1 int, id2 int")
     init_table(spark, "scratch_upkeep", df)
     assert init_table(spark, "scratch_upkeep", df.union(df)).count() == 2
+
+
+CODED_COLS = ["feed_row", "acct_code", "site", "seq", "amount_cents", "loaded_at"]
+
+
+def test_coded_sync_laws_and_second_run(spark):
+    folder = os.path.join(data_root(), "odd")
+    out = coded_jobs.sync_coded_to_replacement(spark, folder)
+    old = spark.read.parquet(os.path.join(folder, "original_coded.parquet"))
+    new = spark.read.parquet(os.path.join(folder, "replacement_coded.parquet"))
+
+    def per_key(rows):
+        out = Counter()
+        for r, n in rows.items():
+            out[(r[1], r[2], r[3])] += n
+        return out
+
+    assert per_key(_rows(out, CODED_COLS)) == per_key(_rows(new, CODED_COLS))
+    assert not (_rows(out.where(F.col("origin") == "kept"), CODED_COLS) - _rows(old, CODED_COLS))
+    assert not (_rows(out.where(F.col("origin") == "inserted"), CODED_COLS) - _rows(new, CODED_COLS))
+    second = sync_into(spark, "coded_synced", new.select(*CODED_COLS), coded_jobs.KEYS)
+    assert second.where(F.col("origin") == "inserted").count() == 0
+    assert bag(second.select(*CODED_COLS)) == bag(out.select(*CODED_COLS))
