@@ -19,6 +19,31 @@ from bagdelta.operators.tally import tally
 SURPLUS_CHUNK = 100_000
 
 
+def repeat_rows(
+    df: DataFrame,
+    times: str,
+    chunk: int = SURPLUS_CHUNK,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Each row of ``df`` repeated ``df[times]`` times, without the ``times`` column.
+
+    A row with a large count is first cut into chunks of at most ``chunk``
+    copies, and the chunks are hash-spread over ``partitions`` tasks before
+    the copies are generated, so no task writes a hot row's copies alone.
+    """
+    spark = df.sparkSession
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [c for c in df.columns if c != times]
+    n = F.col(times).cast("long")
+    last_chunk = F.floor((n - 1) / F.lit(chunk)).cast("long")
+    chunks = df.where(n > 0).select(
+        *cols, n.alias("__s"), F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("__c")
+    )
+    spread = chunks.repartition(partitions, *cols, "__c")
+    size = F.least(F.lit(chunk).cast("long"), F.col("__s") - F.col("__c") * F.lit(chunk))
+    return spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("__i")).drop("__i")
+
+
 def surplus_rows(
     old: DataFrame,
     new: DataFrame,
@@ -29,23 +54,14 @@ def surplus_rows(
     """One row per additional record of ``new``: each key ``max(0, nc - oc)`` times.
 
     Same bag as ``new.select(keys).exceptAll(old.select(keys))``, but a key
-    with a large surplus is first cut into chunks of at most ``chunk`` rows,
-    and the chunks are hash-spread over ``partitions`` tasks before the rows
-    are generated, so no task writes a hot key's surplus alone.
+    with a large surplus is generated in chunks spread over many tasks (see
+    :func:`repeat_rows`).
     """
     keys = list(keys)
-    spark = old.sparkSession
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     extra = tally(old, new, keys).where(F.col("nc") > F.col("oc")).select(
         *keys, (F.col("nc") - F.col("oc")).alias("__s")
     )
-    last_chunk = F.floor((F.col("__s") - 1) / F.lit(chunk)).cast("long")
-    chunks = extra.select(
-        *keys, "__s", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("__c")
-    )
-    spread = chunks.repartition(partitions, *keys, "__c")
-    size = F.least(F.lit(chunk).cast("long"), F.col("__s") - F.col("__c") * F.lit(chunk))
-    return spread.select(*keys, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("__i")).drop("__i")
+    return repeat_rows(extra, "__s", chunk=chunk, partitions=partitions)
 
 
 def compare_bags(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from bagdelta.operators.bags import repeat_rows
 from bagdelta.operators.quota import take_per_key
 from bagdelta.plans import coded_jobs, pair_jobs
 from bagdelta.plans.upkeep import append_missing, init_table, sync_into
@@ -36,6 +37,25 @@ def test_take_per_key_honours_quotas_even_for_a_hot_key(spark):
     assert len({r["feed_row"] for r in got}) == len(got)
 
 
+def test_take_per_key_with_a_hot_group_of_copies(spark):
+    # Key (1, 1): 400 identical rows plus 5 distinct ones; key (2, 2): 3 identical rows.
+    rows = [(7, 1, 1)] * 400 + [(i, 1, 1) for i in range(100, 105)] + [(9, 2, 2)] * 3
+    df = spark.createDataFrame(rows, "feed_row long, id1 int, id2 int")
+    quota = spark.createDataFrame([(1, 1, 402), (2, 2, 2)], "id1 int, id2 int, quota long")
+    got = Counter(tuple(r) for r in take_per_key(df, K, quota, buckets=4).collect())
+    assert sum(n for r, n in got.items() if r[1:] == (1, 1)) == 402
+    assert got[(9, 2, 2)] == 2
+    assert not (got - Counter(rows))
+    # The same data gives the same choice.
+    assert Counter(tuple(r) for r in take_per_key(df, K, quota, buckets=4).collect()) == got
+
+
+def test_repeat_rows_spreads_large_counts_in_chunks(spark):
+    df = spark.createDataFrame([("a", 10), ("b", 1), ("c", 0), ("d", 7)], "v string, n long")
+    got = Counter(r[0] for r in repeat_rows(df, "n", chunk=3, partitions=4).collect())
+    assert got == Counter({"a": 10, "b": 1, "d": 7})
+
+
 def test_append_surplus_rows_laws(spark):
     folder = os.path.join(data_root(), "odd")
     out = pair_jobs.append_surplus_rows(spark, folder)
