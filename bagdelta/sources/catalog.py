@@ -141,10 +141,16 @@ def with_row_id(
     row's id is its offset plus its position inside its partition. Nothing
     runs in a single task except the offsets, which are as many as there are
     partitions. Rows tied on every ``order_by`` column are numbered in an
-    arbitrary order.
+    arbitrary order: their position in the input breaks the tie, so the
+    range partitioner can split even a large group of identical rows over
+    many tasks.
     """
+    tie = F.monotonically_increasing_id().alias("__tie")
     staged = stage(
-        df.orderBy(*order_by).select(
+        df.select("*", tie)
+        .orderBy(*order_by, "__tie")
+        .drop("__tie")
+        .select(
             "*",
             F.spark_partition_id().alias("__part"),
             F.monotonically_increasing_id().alias("__mid"),

@@ -38,6 +38,15 @@ def test_row_ids_are_dense_and_follow_the_order(spark):
     assert [(r["a"], r["b"]) for r in by_id] == sorted(rows)
 
 
+def test_row_ids_stay_dense_with_a_hot_group_of_identical_rows(spark):
+    rows = [(1, 1)] * 3000 + [(0, i) for i in range(50)] + [(2, i) for i in range(50)]
+    df = spark.createDataFrame(rows, "a int, b int").repartition(6)
+    numbered = with_row_id(df, ["a", "b"], name="ID").collect()
+    by_id = sorted(numbered, key=lambda r: r["ID"])
+    assert [r["ID"] for r in by_id] == list(range(1, len(rows) + 1))
+    assert [(r["a"], r["b"]) for r in by_id] == sorted(rows)
+
+
 def test_load_snapshots_laws_and_rerun(spark):
     folder = os.path.join(data_root(), "sf0.001")
     first = bag(pair_jobs.load_snapshots(spark, folder))
