@@ -3,7 +3,7 @@
 import pytest
 
 from bagdelta.operators.compare import changed_counts, new_keys, surplus_counts
-from bagdelta.operators import summary
+from bagdelta.operators import restyle, summary
 from bagdelta.operators.forms import FORMS, form
 from conftest import bag, frame
 
@@ -180,3 +180,33 @@ def test_policy_matrix_on_text_keys(spark):
     # Each policy implies the one before it.
     for r in got:
         assert r[3] and (r[4] or not r[5])
+
+
+def test_restyled_keys_fold_ascii_and_accented_text(spark):
+    # Made-up codes and sites: decomposed (e + U+0301) and composed accents, case, stray spaces, NULLs.
+    schema = "acct_code string, site string, seq int"
+    old = frame(spark, [
+        ("AB-1", "F\u00e9nix", 1),
+        ("CD-2", "north", 2),
+        ("EF-3", N, 3),
+        ("GH-4", "\u00d6stkaj", 4),
+        ("ij-5", "Plain", 5),
+    ], schema)
+    new = frame(spark, [
+        ("AB-1", "Fe\u0301nix", 1),
+        ("cd-2 ", "NORTH", 2),
+        ("ef-3", N, 3),
+        ("GH-4", "\u00f6stkaj", 4),
+        ("GH-4", "\u00f6stkaj", 4),
+        ("IJ-5", " plain", 5),
+        ("KL-6", "F\u00e9nix", 6),
+        ("AB-1", "Fenix", 1),
+    ], schema)
+    got = bag(restyle.restyled_keys(old, new, ["acct_code", "site", "seq"]))
+    assert got == bag([
+        ("AB-1", "Fe\u0301nix", 1, 1),
+        ("cd-2 ", "NORTH", 2, 1),
+        ("ef-3", N, 3, 1),
+        ("GH-4", "\u00f6stkaj", 4, 2),
+        ("IJ-5", " plain", 5, 1),
+    ])
