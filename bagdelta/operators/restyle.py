@@ -9,10 +9,11 @@ and lower-cased.
 
 Spark has no Unicode normalisation function, so folding text that holds a
 character outside ASCII is an Arrow-batched pandas UDF. ASCII text is already
-in NFC, so keys whose text is all ASCII are folded with Spark's own trim and
-lower-case, in a separate branch, and never reach Python. Folding only ever
-sees distinct keys (the new keys, and the distinct keys of the original),
-never raw rows.
+in NFC, so it is folded with Spark's own trim and lower-case; the UDF
+receives NULL in its place, which Arrow carries as a bit and the UDF skips,
+so only accented text is handled in Python, in the same pass. Folding only
+ever sees distinct keys (the new keys, and the distinct keys of the
+original), never raw rows.
 """
 
 from __future__ import annotations
@@ -42,24 +43,18 @@ def fold_text(values: pd.Series) -> pd.Series:
     return values.map(_fold_one, na_action="ignore")
 
 
-def _text_keys(df: DataFrame, keys: Sequence[str]) -> list[str]:
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return [k for k in keys if isinstance(types[k], T.StringType)]
-
+def fold_key_text(c: Column) -> Column:
+    """``c`` in composed Unicode form, without surrounding spaces, lower-cased."""
+    ascii_only = F.coalesce(c.rlike(_ASCII_ONLY), F.lit(True))
+    return F.when(ascii_only, F.lower(F.btrim(c, F.lit(" ")))).otherwise(fold_text(F.when(~ascii_only, c)))
 
-def _with_folded(df: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
-    """``df`` plus ``prefix + key`` for every key, text keys folded."""
-    text = _text_keys(df, keys)
-    plain = F.lit(True)
-    for k in text:
-        plain = plain & F.coalesce(F.col(k).rlike(_ASCII_ONLY), F.lit(True))
 
-    def branch(fold):
-        return [(fold(F.col(k)) if k in text else F.col(k)).alias(prefix + k) for k in keys]
-
-    ascii_rows = df.where(plain).select("*", *branch(lambda c: F.lower(F.btrim(c, F.lit(" ")))))
-    other_rows = df.where(~plain).select("*", *branch(fold_text))
-    return ascii_rows.unionByName(other_rows)
+def _folded(df: DataFrame, keys: Sequence[str], prefix: str) -> list[Column]:
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return [
+        (fold_key_text(F.col(k)) if isinstance(types[k], T.StringType) else F.col(k)).alias(prefix + k)
+        for k in keys
+    ]
 
 
 def restyled_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,9 +65,9 @@ def restyled_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     """
     keys = list(keys)
     fresh = tally(old, new, keys).where((F.col("nc") > 0) & (F.col("oc") == 0)).select(*keys, "nc")
-    fresh = _with_folded(fresh, keys, "__f_")
-    known = _with_folded(old.select(*keys).distinct(), keys, "__g_")
-    known = known.select(*[f"__g_{k}" for k in keys]).distinct()
+    fresh = fresh.select("*", *_folded(fresh, keys, "__f_"))
+    known = old.select(*keys).distinct()
+    known = known.select(*_folded(known, keys, "__g_")).distinct()
     on = None
     for k in keys:
         c = fresh[f"__f_{k}"].eqNullSafe(known[f"__g_{k}"])
