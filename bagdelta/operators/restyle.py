@@ -73,3 +73,29 @@ def restyled_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
         c = fresh[f"__f_{k}"].eqNullSafe(known[f"__g_{k}"])
         on = c if on is None else on & c
     return fresh.join(known, on, "left_semi").select(*keys, "nc")
+
+
+def key_spellings(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys written in more than one way across the two loads, after folding text.
+
+    One row per folded key (text columns folded, others as they are) held in
+    more than one exact spelling: ``spellings`` (distinct exact keys in either
+    load), ``old_spellings`` and ``new_spellings`` (in each load), and
+    ``old_rows`` and ``new_rows``. Folding runs on the per-key tally, and the
+    grouping by folded key combines map-side, so a folded key holding many
+    rows or spellings reaches the shuffle as one row per task.
+    """
+    keys = list(keys)
+    counted = tally(old, new, keys)
+    folded = counted.select(*_folded(counted, keys, ""), "oc", "nc")
+    return (
+        folded.groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("spellings"),
+            F.count_if(F.col("oc") > 0).cast("long").alias("old_spellings"),
+            F.count_if(F.col("nc") > 0).cast("long").alias("new_spellings"),
+            F.sum("oc").cast("long").alias("old_rows"),
+            F.sum("nc").cast("long").alias("new_rows"),
+        )
+        .where(F.col("spellings") > 1)
+    )

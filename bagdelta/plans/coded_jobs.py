@@ -73,6 +73,15 @@ def coded_policy_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return summary.policy_matrix(*_pair(spark, folder), KEYS)
 
 
+def coded_key_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Text keys written in more than one way across the loads, with spellings and rows per load.
+
+    Shows where restyling happened (case, spaces, Unicode form), in either
+    load, before anyone reads a restyled key as a new one.
+    """
+    return restyle.key_spellings(*_pair(spark, folder), KEYS)
+
+
 def coded_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Text keys of each load holding a NULL or more than one row."""
     old, new = _pair(spark, folder)

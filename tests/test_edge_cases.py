@@ -210,3 +210,15 @@ def test_restyled_keys_fold_ascii_and_accented_text(spark):
         ("GH-4", "\u00f6stkaj", 4, 2),
         ("IJ-5", " plain", 5, 1),
     ])
+
+
+def test_key_spellings_counts_each_way_a_key_is_written(spark):
+    # Made-up codes: one key in three spellings, one in a single spelling, NULL sites.
+    schema = "acct_code string, site string, seq int"
+    old = frame(spark, [("AB-1", "North", 1), ("AB-1", "North", 1), ("CD-2", N, 2), ("EF-3", "x", 3)], schema)
+    new = frame(spark, [("ab-1", "north", 1), ("AB-1 ", "NORTH", 1), ("cd-2", N, 2), ("EF-3", "x", 3)], schema)
+    got = bag(restyle.key_spellings(old, new, ["acct_code", "site", "seq"]))
+    assert got == bag([
+        ("ab-1", "north", 1, 3, 1, 2, 2, 2),
+        ("cd-2", N, 2, 2, 1, 1, 1, 1),
+    ])
