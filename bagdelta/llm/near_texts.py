@@ -4,10 +4,12 @@ Each document's set of word shingles is summed up by many universal hash minima.
 Minima are banded: documents that agree in all minima of a band meet in a bucket.
 
 1. Documents with equal sets are one class from the start, however many they are.
-2. In each bucket every member is compared with one member, picked anew per bucket, so
-   a group of thousands costs each of them a few comparisons, not thousands.
+2. In each bucket every member is compared with the few that share the most buckets with
+   others. In a group of thousands of copies these are the texts that the others were made
+   from, so the group falls together without its members meeting in pairs.
 3. Members of a bucket that are then still in different components are compared with
-   one another, so no link between components is lost to step 2.
+   one another, so no link between components is lost to step 2. Shingles that a text has
+   alone bound how similar it can be to any other; pairs beyond that bound are never made.
 
 A comparison first checks sizes and signatures, and then confirms on the full sets.
 Components are found by alternating large-star and small-star.
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bagdelta.llm.batches import map_texts, read
@@ -34,6 +36,8 @@ BANDS, ROWS = 24, 5
 # Pairs that agree in fewer minima are not confirmed. At the threshold 102 of 120 agree
 # on average with a deviation of 4, so under one linked pair in a million is lost.
 LEAST_MINIMA = 82
+# Members that all others of a bucket are compared with.
+PICKS = 3
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = mix(np.arange(1001, 1001 + BANDS * ROWS, dtype=np.uint64)).astype(np.uint32)
 
@@ -106,6 +110,37 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
 
 
+def _across(member: DataFrame, classes: DataFrame, sets: DataFrame, component: DataFrame) -> DataFrame:
+    """Pairs (``id, pick``) that share a bucket, are in different components and may be similar; each pair once."""
+    component = component.withColumnRenamed("node", "id")
+    placed = member.join(component, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    placed = stage(placed.join(mixed.select("bucket"), "bucket"), "mixed_buckets")
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, held in zip(batch.column("id").to_pylist(), batch.column("held").to_pylist(), strict=True):
+                own = np.frombuffer(held, dtype=np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), doc)), pa.array(own)], names=["id", "shingle"])
+
+    # What a text shares with no other text here, it shares with no partner.
+    held = sets.join(placed.select("id").distinct(), "id", "left_semi").mapInArrow(unpack, "id bigint, shingle bigint")
+    alone = held.groupBy("shingle").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).where("n = 1")
+    alone = alone.groupBy("id").agg(F.count(F.lit(1)).alias("alone"))
+    known = classes.select("id", "n_shingles", "buckets").join(alone, "id", "left").na.fill(0, ["alone"])
+    known = known.withColumn("common", F.col("n_shingles") - F.col("alone")).drop("n_shingles")
+    one = placed.join(known, "id")
+    other = one.select(*[F.col(c).alias(f"other_{c}") for c in one.columns])
+    most = F.least("common", "other_common")
+    return one.join(
+        other,
+        (F.col("bucket") == F.col("other_bucket"))
+        & (F.col("component") < F.col("other_component"))
+        & (100 * most >= LEAST_PERCENT * (most + F.col("alone") + F.col("other_alone")))
+        & (F.col("bucket") == F.get(F.array_intersect("buckets", "other_buckets"), F.lit(0))),
+    ).select("id", F.col("other_id").alias("pick"))
+
+
 def near_texts(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id, text``).
 
@@ -123,9 +158,11 @@ def near_texts(docs: DataFrame) -> DataFrame:
     classes = stage(classes.where("id IS NOT NULL"), "minhash_classes")
 
     member = classes.select("id", F.explode("buckets").alias("bucket"))
-    order = F.struct(F.xxhash64("id", "bucket"), "id")
-    shared = member.groupBy("bucket").agg(F.min(order)["id"].alias("pick"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    member = stage(member.join(shared.select("bucket", "pick"), "bucket"), "minhash_buckets")
+    shared = member.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    member = stage(member.join(shared, "bucket"), "minhash_buckets")
+    met = member.groupBy("id").agg(F.sum("n").alias("met"))
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "id"))
+    picks = member.join(met, "id").select("bucket", F.col("id").alias("pick"), rank.alias("rank")).where(F.col("rank") <= PICKS)
 
     involved = member.select(F.col("id").alias("doc_id")).distinct()
 
@@ -136,15 +173,10 @@ def near_texts(docs: DataFrame) -> DataFrame:
     sets = stage(sets.withColumnRenamed("doc_id", "id").dropDuplicates(["id"]), "shingle_sets")
 
     pair = [F.greatest("id", "pick").alias("a"), F.least("id", "pick").alias("b")]
-    compared = stage(member.where("id <> pick").select(*pair).distinct(), "compared_pairs")
+    compared = stage(member.join(picks, "bucket").where("id <> pick").select(*pair).distinct(), "compared_pairs")
     first = stage(_confirm(_alike(compared, classes), sets), "near_links")
 
-    component = connected_components(first).withColumnRenamed("node", "id")
-    placed = member.join(component, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    placed = stage(placed.join(mixed.select("bucket"), "bucket"), "mixed_buckets")
-    other = placed.select("bucket", F.col("id").alias("pick"), F.col("component").alias("second"))
-    rest = placed.join(other, "bucket").where("component < second").select(*pair).distinct()
+    rest = _across(member, classes, sets, connected_components(first)).select(*pair)
     rest = rest.join(compared, ["a", "b"], "left_anti")
     second = stage(_confirm(_alike(rest, classes), sets), "near_links")
 
