@@ -4,14 +4,11 @@
     A DataSketches HLL sketch per side (``hll_sketch_agg``): one pass,
     merged from per-partition sketches, no shuffle of keys. Its buffer is one
     binary value, so high precision stays cheap to plan and run.
-``new_key_count`` / ``changed_key_count``
-    Coordinated key sampling: a key is in the sample when its 64-bit hash
-    falls below a threshold, so every row of a sampled key is kept on both
-    sides and its counts are exact. The sampled keys are tallied exactly and
-    the count is scaled by the sampling rate. The rate is chosen from an
-    HLL estimate of the replacement's distinct keys so that three standard
-    deviations stay within ``error`` times that number of keys; tables with
-    fewer than ``(3 / error) ** 2`` keys are counted exactly.
+``new_key_count``
+    A theta sketch per side, of one size for every table, and their difference.
+    With ``2**18`` entries the error stays near 0.2% of the replacement's keys.
+``changed_key_count``
+    Counted over the full tally: a sketch holds keys, not their counts.
 ``heavy_keys``
     Misra-Gries frequent items (``freqItems``) give at most ``1 / floor``
     candidates; their rows are then counted exactly through a broadcast of
@@ -33,7 +30,8 @@ from bagdelta.operators.tally import tally
 
 # log2 of the HLL sketch's register count; 16 gives about 0.4% standard error.
 HLL_LG_K = 16
-_UNIT = float(1 << 53)
+# log2 of the theta sketch's entries.
+THETA_LG_K = 18
 
 
 def _hll_estimate(df: DataFrame, keys: Sequence[str], lg_k: int) -> Column:
@@ -50,37 +48,17 @@ def distinct_keys(sides: Mapping[str, DataFrame], keys: Sequence[str], lg_k: int
     return reduce(DataFrame.unionByName, parts)
 
 
-def _unit_hash(keys: Sequence[str]) -> Column:
-    """A key's hash mapped to [0, 1)."""
-    return F.pmod(key_hash([F.col(k) for k in keys]), F.lit(1 << 53)).cast("double") / F.lit(_UNIT)
-
-
-def sample_rate(new: DataFrame, keys: Sequence[str], error: float = 0.005) -> Column:
-    """Key sampling rate as a scalar subquery over an HLL estimate of ``new``'s keys."""
-    floor_keys = (3.0 / error) ** 2
-    est = new.agg(_hll_estimate(new, keys, 12).alias("n"))
-    return est.select(F.least(F.lit(1.0), F.lit(floor_keys) / F.greatest(F.col("n"), F.lit(1)))).scalar()
-
-
-def _sampled_tally(old: DataFrame, new: DataFrame, keys: Sequence[str], rate: Column) -> DataFrame:
-    keep = _unit_hash(keys) < rate
-    return tally(old.where(keep), new.where(keep), keys)
+def new_key_count(old: DataFrame, new: DataFrame, keys: Sequence[str], lg_k: int = THETA_LG_K) -> DataFrame:
+    """``est_new_keys``: estimated keys of ``new`` with no row in ``old``."""
+    sketch = lambda df, name: df.agg(F.theta_sketch_agg(key_hash([F.col(k) for k in keys]), lg_k).alias(name))
+    both = sketch(new, "n").select("n", sketch(old, "o").scalar().alias("o"))
+    return both.select(F.theta_sketch_estimate(F.theta_difference("n", "o")).cast("double").alias("est_new_keys"))
 
 
-def new_key_count(old: DataFrame, new: DataFrame, keys: Sequence[str], error: float = 0.005) -> DataFrame:
-    """``est_new_keys``: estimated keys of ``new`` with no row in ``old``."""
-    rate = sample_rate(new, keys, error)
-    t = _sampled_tally(old, new, keys, rate)
-    hits = t.agg(F.count_if((F.col("nc") > 0) & (F.col("oc") == 0)).alias("hits"))
-    return hits.select((F.col("hits") / rate).cast("double").alias("est_new_keys"))
-
-
-def changed_key_count(old: DataFrame, new: DataFrame, keys: Sequence[str], error: float = 0.005) -> DataFrame:
-    """``est_changed_keys``: estimated keys of ``new`` whose row count differs from ``old``."""
-    rate = sample_rate(new, keys, error)
-    t = _sampled_tally(old, new, keys, rate)
-    hits = t.agg(F.count_if((F.col("nc") > 0) & (F.col("nc") != F.col("oc"))).alias("hits"))
-    return hits.select((F.col("hits") / rate).cast("double").alias("est_changed_keys"))
+def changed_key_count(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``est_changed_keys``: keys of ``new`` whose row count differs from ``old``."""
+    changed = F.count_if((F.col("nc") > 0) & (F.col("nc") != F.col("oc")))
+    return tally(old, new, keys).agg(changed.cast("double").alias("est_changed_keys"))
 
 
 def heavy_keys(df: DataFrame, keys: Sequence[str], share: float = 0.01, floor: float = 0.005) -> DataFrame:

@@ -9,19 +9,11 @@ combined with a key-matching policy: plain ``=`` (``strict``), NULL-safe
 The spellings agree on clean data and disagree on NULLs, blanks and shrinking
 counts. Each form here returns exactly the rows its spelling returns.
 
-Two plans are provided for every form and give the same bag of rows:
-
-``plan="tally"`` (default)
-    Derived from one shuffle with map-side combining and no join: the plain
-    per-key tally for ``strict`` and ``safe`` spellings, and a
-    :class:`~bagdelta.operators.tally.VariantTally` for ``sentinel`` ones
-    (or for all, when one is passed in to be shared). ``not_in`` forms add
-    one distinct and one join per tested column (see :mod:`.not_in`).
-``plan="join"``
-    The spelling's own shape over counted tables: ``left`` joins, a
-    ``left_anti`` join, ``lateralJoin``, ``subtract`` and ``union().distinct()``.
-    It costs two to four shuffles and the native null-aware ``NOT IN``
-    broadcasts the old side, so it is meant for cross-checking.
+All are derived from one shuffle with map-side combining and no join: the plain
+per-key tally for ``strict`` and ``safe`` spellings, and a
+:class:`~bagdelta.operators.tally.VariantTally` for ``sentinel`` ones (or for all,
+when one is passed in to be shared). ``not_in`` forms add one distinct and one join
+per tested column (see :mod:`.not_in`).
 """
 
 from __future__ import annotations
@@ -31,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bagdelta.functions.keys import all_null, blanks_for, check_policy, key_match, merged, null_pattern
+from bagdelta.functions.keys import check_policy, null_pattern
 from bagdelta.operators.not_in import not_in_rows
 from bagdelta.operators.tally import VariantTally, tally
 
@@ -183,97 +175,6 @@ def _tally_rows(meaning: str, via: str, nulls: str, r: DataFrame, keys, vt: Vari
     return rows.select(*keys, values[0].alias("nc"))
 
 
-# ---------------------------------------------------------------------------
-# Join plan
-# ---------------------------------------------------------------------------
-
-
-def _counted(df: DataFrame, keys: Sequence[str], prefix: str, name: str, count_col: str | None):
-    if count_col is None:
-        df = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__c"))
-        count_col = "__c"
-    return df.select(
-        *[F.col(k).alias(prefix + k) for k in keys], F.col(count_col).cast("long").alias(name)
-    )
-
-
-def _join_rows(meaning, via, nulls, old, new, keys, blanks, old_count, new_count) -> DataFrame:
-    keys = list(keys)
-    bl = blanks_for(old, keys, blanks)
-    blank_list = [bl[k] for k in keys]
-    o = _counted(old, keys, "o__", "oc", old_count)
-    n = _counted(new, keys, "n__", "nc", new_count)
-    ok = [F.col("o__" + k) for k in keys]
-    nk = [F.col("n__" + k) for k in keys]
-    out_keys = [F.col("n__" + k).alias(k) for k in keys]
-    oc, nc = F.col("oc"), F.col("nc")
-    with_count = meaning == "changed_counts"
-
-    if via == "except":
-        cols = [*nk, nc] if with_count else nk
-        ocols = [*ok, oc] if with_count else ok
-        diff = n.select(*cols).subtract(o.select(*ocols))
-        return diff.select(*out_keys, *([nc] if with_count else []))
-
-    if via == "not_in":
-        tests = [~a.isin(o.select(b)) for a, b in zip(nk, ok, strict=True)]
-        if with_count:
-            tests.append(~nc.isin(o.select(oc)))
-            cond = tests[0]
-            for t in tests[1:]:
-                cond = cond | t
-            return n.where(cond).select(*out_keys, nc)
-        cond = tests[0]
-        for t in tests[1:]:
-            cond = cond & t
-        return n.where(cond).select(*out_keys)
-
-    on = key_match(nk, ok, nulls, blank_list)
-    if with_count:
-        on = on & (oc == nc)
-
-    if via == "not_exists":
-        return n.join(o, on, "left_anti").select(*out_keys, *([nc] if with_count else []))
-
-    if via == "lateral":
-        outer_on = key_match([c.outer() for c in nk], ok, nulls, blank_list)
-        if with_count:
-            outer_on = outer_on & (oc == nc.outer())
-        joined = n.lateralJoin(o.where(outer_on), how="left")
-    else:
-        joined = n.join(o, on, "left")
-
-    old_missing = all_null(ok)
-    if meaning in ("new_keys", "changed_counts"):
-        cond = old_missing
-        if nulls == "sentinel":
-            differs = None
-            for a, b, blank in zip(ok, nk, blank_list, strict=True):
-                d = merged(a, blank) != merged(b, blank)
-                differs = d if differs is None else differs | d
-            cond = cond & differs
-        return joined.where(cond).select(*out_keys, *([nc] if with_count else []))
-
-    surplus = F.when(oc < nc, nc - oc).otherwise(nc).alias("nc")
-    if via == "union":
-        unmatched = old_missing
-        if nulls == "sentinel":
-            unmatched = unmatched & (F.coalesce(oc, F.lit(0)) != nc)
-        first = n.join(o, on, "left").where(unmatched).select(*out_keys, nc)
-        grown = n.join(o, key_match(nk, ok, "strict") & (oc < nc), "inner")
-        second = grown.select(*out_keys, (nc - oc).alias("nc"))
-        return first.union(second).distinct()
-    if nulls == "strict":
-        cond = old_missing | (oc < nc)
-    else:
-        # AND binds tighter than OR: (keys NULL AND counts differ) OR grown.
-        cond = (old_missing & (F.coalesce(oc, F.lit(0)) != nc)) | (oc < nc)
-    return joined.where(cond).select(*out_keys, surplus)
-
-
-# ---------------------------------------------------------------------------
-
-
 def run_form(
     meaning: str,
     via: str,
@@ -283,7 +184,6 @@ def run_form(
     keys: Sequence[str],
     *,
     blanks: Mapping[str, object] | None = None,
-    plan: str = "tally",
     old_count: str | None = None,
     new_count: str | None = None,
     variant_tally: VariantTally | None = None,
@@ -300,10 +200,6 @@ def run_form(
             f"{meaning} has no {via!r} spelling under {nulls!r}; "
             f"offered: {offered(meaning, nulls)}"
         )
-    if plan == "join":
-        return _join_rows(meaning, via, nulls, old, new, keys, blanks, old_count, new_count)
-    if plan != "tally":
-        raise ValueError(f"unknown plan {plan!r}")
     keys = list(keys)
     vt = variant_tally
     if vt is None and nulls == "sentinel":

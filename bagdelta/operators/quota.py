@@ -1,7 +1,8 @@
 """Pick a given number of rows of each key, spread over many tasks.
 
 Choosing "any ``q`` rows of key ``k``" with one window over the key would
-sort a hot key's rows in a single task. Instead identical rows are first
+sort a hot key's rows in a single task. Instead rows of other keys are left
+out first, and identical rows are first
 collapsed into one row with a copy count (map-side combined, so a group of
 copies that holds a large share of the data reaches the shuffle as one row
 per map task). Each distinct row gets a salt bucket from a hash of the row;
@@ -16,6 +17,8 @@ deterministic for given data.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +42,8 @@ def take_per_key(
     spark = df.sparkSession
     buckets = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     cols = df.columns
+    wanted = quota.select(*[F.col(k).alias(f"__w_{k}") for k in keys])
+    df = df.join(wanted, reduce(and_, [df[k].eqNullSafe(wanted[f"__w_{k}"]) for k in keys]), "left_semi")
     copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     salted = copies.withColumn("__b", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)))
     sizes = salted.groupBy(*keys, "__b").agg(F.sum("__copies").alias("__n"))

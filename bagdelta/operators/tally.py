@@ -102,8 +102,6 @@ class VariantTally:
         keys = check_keys(old, keys)
         check_keys(new, keys)
         _check_names(keys)
-        if len(keys) > 6:
-            raise ValueError("at most six key columns are supported by the variant tally")
         self.keys = keys
         self.types: dict[str, T.DataType] = {f.name: f.dataType for f in old.schema.fields}
         self.blanks = blanks_for(old, keys, blanks)

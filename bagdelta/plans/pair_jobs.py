@@ -18,8 +18,10 @@ from bagdelta.operators.compare import changed_counts, new_keys, surplus_counts
 from bagdelta.operators.compare import lost_keys as lost_key_rows
 from bagdelta.operators.forms import form
 from bagdelta.plans.scenarios import count_tables, forms_agreement, run_scenario
-from bagdelta.plans.upkeep import append_missing, init_table, sync_into
-from bagdelta.sources.catalog import append_rows, create_snapshot, drop_if_exists, materialize, with_row_id
+from bagdelta.plans.upkeep import append_missing, init_table, reopen_table, sync_into
+from bagdelta.sources.catalog import (
+    append_rows, create_snapshot, drop_if_exists, materialize, path_digest, with_row_id,
+)
 from bagdelta.sources.tables import PAIR_KEYS, SCHEMAS, read_pair, read_table
 
 KEYS = PAIR_KEYS
@@ -318,15 +320,22 @@ def _full_pair(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_pair(spark, folder, "data", cols)
 
 
+def upkept_table(folder: str) -> str:
+    """The table that :func:`append_surplus_rows` keeps for the loads in ``folder``."""
+    return f"original_upkept_{path_digest(folder)}"
+
+
 def append_surplus_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy the original into table ``original_upkept`` and append the rows it lacks.
+    """Append to a kept copy of the original the replacement rows that it lacks.
 
-    Per key, the replacement rows beyond the original's count are appended
-    with ``appended = true``; original rows carry ``appended = false``.
+    The copy is made on the first run and only ever appended to. Per key, the
+    replacement rows beyond the original's count are appended with
+    ``appended = true``; original rows carry ``appended = false``.
     """
     old, new = _full_pair(spark, folder)
-    init_table(spark, "original_upkept", old.withColumn("appended", F.lit(False)))
-    return append_missing(spark, "original_upkept", new, KEYS, flag="appended")
+    table = upkept_table(folder)
+    reopen_table(spark, table, old.withColumn("appended", F.lit(False)), "appended")
+    return append_missing(spark, table, new, KEYS, flag="appended")
 
 
 def sync_original_to_replacement(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,13 +18,22 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bagdelta.operators.quota import take_per_key
 from bagdelta.operators.tally import tally
-from bagdelta.sources.catalog import stage, table_location
+from bagdelta.sources.catalog import quoted, stage, table_location
+
+
+def _of_keys(rows: DataFrame, chosen: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """``rows`` whose key is in ``chosen``, or is not with ``how="left_anti"``; NULL equals NULL."""
+    other = chosen.select(*[F.col(k).alias(f"__c_{k}") for k in keys])
+    return rows.join(other, reduce(and_, [rows[k].eqNullSafe(other[f"__c_{k}"]) for k in keys]), how)
 
 
 def append_missing(
@@ -43,7 +52,11 @@ def append_missing(
         .where(F.col("nc") > F.col("oc"))
         .select(*keys, (F.col("nc") - F.col("oc")).alias("quota"))
     )
-    rows = take_per_key(replacement.select(*data_cols), keys, short)
+    short = stage(short, f"short_{table}")
+    # Rows appended earlier, by a run that was stopped or for an older replacement, are used up.
+    used = _of_keys(target.where(F.col(flag)).select(*data_cols), short, keys)
+    free = _of_keys(replacement.select(*data_cols), short, keys).exceptAll(used)
+    rows = take_per_key(free, keys, short)
     added = stage(rows.select(*data_cols, F.lit(True).alias(flag)), f"append_{table}")
     added.select(*target.columns).write.insertInto(table)
     return spark.table(table)
@@ -61,9 +74,10 @@ def sync_into(
     data_cols = [c for c in target.columns if c != origin]
     current = target.select(*data_cols)
     t = tally(current.select(*keys), replacement.select(*keys), keys)
-    keep = t.where(F.col("oc") > 0).select(*keys, F.least("oc", "nc").alias("quota"))
+    fell = t.where(F.col("nc") < F.col("oc")).select(*keys, F.col("nc").alias("quota"))
     grow = t.where(F.col("nc") > F.col("oc")).select(*keys, (F.col("nc") - F.col("oc")).alias("quota"))
-    kept = take_per_key(current, keys, keep).withColumn(origin, F.lit("kept"))
+    untouched = _of_keys(current, fell, keys, "left_anti")
+    kept = untouched.unionByName(take_per_key(current, keys, fell)).withColumn(origin, F.lit("kept"))
     inserted = take_per_key(replacement.select(*data_cols), keys, grow).withColumn(origin, F.lit("inserted"))
     result = kept.unionByName(inserted).select(*target.columns)
     switch_generation(spark, table, result)
@@ -71,7 +85,7 @@ def sync_into(
 
 
 def _current_location(spark: SparkSession, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{table}`").where(F.col("col_name") == "Location").collect()
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(table)}").where(F.col("col_name") == "Location").collect()
     return rows[0]["data_type"] if rows else ""
 
 
@@ -81,13 +95,33 @@ def switch_generation(spark: SparkSession, table: str, result: DataFrame) -> Non
     here = _current_location(spark, table).rstrip("/")
     nxt = os.path.join(base, "gen_b" if here.endswith("gen_a") else "gen_a")
     result.write.mode("overwrite").parquet(nxt)
-    spark.sql(f"ALTER TABLE `{table}` SET LOCATION '{nxt}'")
+    spark.sql(f"ALTER TABLE {quoted(table)} SET LOCATION '{nxt}'")
     spark.catalog.refreshTable(table)
 
 
 def init_table(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
     """Create or replace ``table`` with ``rows`` in its first generation folder."""
     loc = os.path.join(table_location(spark, table), "gen_a")
-    spark.sql(f"DROP TABLE IF EXISTS `{table}`")
+    spark.sql(f"DROP TABLE IF EXISTS {quoted(table)}")
     rows.write.mode("overwrite").format("parquet").option("path", loc).saveAsTable(table)
     return spark.table(table)
+
+
+def reopen_table(spark: SparkSession, table: str, rows: DataFrame, flag: str) -> DataFrame:
+    """Table ``table`` as an earlier run left it; created with ``rows`` if there is none.
+
+    The session's catalog forgets tables when an application ends, but their files stay.
+    They are taken up if they hold as many rows with ``flag = false`` as ``rows`` has;
+    otherwise their first write was not finished, and the table is written anew.
+    """
+    if not spark.catalog.tableExists(table):
+        loc = os.path.join(table_location(spark, table), "gen_a")
+        try:
+            saved = spark.read.parquet(loc)
+            whole = saved.columns == rows.columns and saved.where(~F.col(flag)).count() == rows.count()
+        except AnalysisException:
+            whole = False
+        if not whole:
+            return init_table(spark, table, rows)
+        spark.catalog.createTable(table, path=loc, source="parquet")
+    return spark.table(table)

@@ -45,16 +45,15 @@ def shared_dir(spark: SparkSession) -> str:
     return _LOCAL_SCRATCH[app]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "rdd"))
+def path_digest(*inputs: str) -> str:
+    """A short name for given input paths, the same from any working directory for URIs."""
+    paths = [p if "://" in p else os.path.abspath(p) for p in inputs]
+    return hashlib.sha256("\n".join(paths).encode()).hexdigest()[:16]
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job on given inputs, under :func:`shared_dir`."""
-    digest = hashlib.sha256("\n".join(os.path.abspath(p) for p in inputs).encode()).hexdigest()[:16]
-    return os.path.join(shared_dir(spark), "bagdelta", job, digest)
+    return os.path.join(shared_dir(spark), "bagdelta", job, path_digest(*inputs))
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
@@ -77,13 +76,14 @@ def table_location(spark: SparkSession, name: str) -> str:
     return os.path.join(warehouse, "bagdelta_tables", name.lower())
 
 
-def _quote(name: str) -> str:
+def quoted(name: str) -> str:
+    """``name`` for use in SQL; dots part catalog, schema and table."""
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
 def drop_if_exists(spark: SparkSession, name: str) -> None:
     """Drop table ``name`` if the catalog has it, so a rerun starts clean."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -100,8 +100,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 def create_snapshot(spark: SparkSession, name: str, schema: T.StructType | str) -> DataFrame:
     """Create an empty table ``name`` with ``schema``, replacing any earlier one."""
-    if isinstance(schema, str):
-        schema = T._parse_datatype_string(schema)
     return materialize(spark.createDataFrame([], schema), name)
 
 

@@ -1,17 +1,15 @@
 """Keep comparisons current while replacement rows arrive as a stream.
 
-The stream is a Structured Streaming file source over the folder the loads
-land in. A stateful aggregation counts rows per key (per load and key for a
-series); in update mode each micro-batch emits the keys whose count moved,
-with their new running totals. ``foreachBatch`` writes those rows to a
-folder named after the batch id, so a batch replayed after a failure
-overwrites its own output instead of adding to it, and the stream's
-checkpoint makes a restart resume after the last committed batch.
+The stream is a Structured Streaming file source over a table, be it one file or
+a folder of part files. Each micro-batch is counted on its own, and
+``foreachBatch`` writes its counts to a folder named after the batch id. So a
+batch replayed after a failure overwrites its own output instead of adding to
+it, the stream's checkpoint makes a restart resume after the last committed
+batch, and no key stays in memory between batches.
 
-Running totals only grow, so a key's current count is the largest total
-written for it. The comparison itself is the ordinary tally of the fixed
-original against those counts, so the final result equals the batch answer
-whatever the batch boundaries were.
+A key's current count is the sum over the batches. The comparison itself is the
+ordinary tally of the fixed original against those counts, so the final result
+equals the batch answer whatever the batch boundaries were.
 """
 
 from __future__ import annotations
@@ -36,12 +34,12 @@ def run_counts(
     schema: T.StructType,
     columns: Sequence[str],
     state_dir: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1_000,
 ) -> None:
     """Count stream rows per ``columns`` and process everything that has arrived.
 
     Progress lives in ``state_dir/progress`` and per-batch totals in
-    ``state_dir/counts``. Calling this again later resumes where the last
+    ``state_dir/counts``. ``file_glob`` names the table in ``source_dir``. Calling this again later resumes where the last
     call stopped and counts only files that arrived since.
     """
     columns = list(columns)
@@ -49,17 +47,16 @@ def run_counts(
     empty = spark.createDataFrame([], _count_schema(schema, columns))
     empty.write.mode("overwrite").parquet(os.path.join(counts_dir, "batch_id=-1"))
 
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = reader.parquet(source_dir).select(*columns)
-    totals = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("cnt"))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # As a pattern, the path may be a single file, which a stream refuses by its plain name.
+    rows = reader.parquet(f"{source_dir}/{{{file_glob}}}").select(*columns)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(counts_dir, f"batch_id={batch_id}"))
+        counts = batch.groupBy(*columns).agg(F.count(F.lit(1)).alias("cnt"))
+        counts.write.mode("overwrite").parquet(os.path.join(counts_dir, f"batch_id={batch_id}"))
 
     query = (
-        totals.writeStream.outputMode("update")
+        rows.writeStream
         .option("checkpointLocation", os.path.join(state_dir, "progress"))
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
@@ -71,6 +68,6 @@ def run_counts(
 
 
 def current_counts(spark: SparkSession, state_dir: str, columns: Sequence[str]) -> DataFrame:
-    """The latest count per ``columns`` seen by the stream: ``columns..., cnt``."""
+    """The count per ``columns`` of all rows that the stream has seen: ``columns..., cnt``."""
     written = spark.read.parquet(os.path.join(state_dir, "counts"))
-    return written.groupBy(*columns).agg(F.max("cnt").alias("cnt"))
+    return written.groupBy(*columns).agg(F.sum("cnt").alias("cnt"))

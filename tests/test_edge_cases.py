@@ -5,7 +5,7 @@ import pytest
 from bagdelta.operators.compare import changed_counts, new_keys, surplus_counts
 from bagdelta.operators import restyle, summary
 from bagdelta.operators.forms import FORMS, form
-from conftest import bag, frame
+from helpers import bag, frame
 
 N = None
 K = ["id1", "id2"]
@@ -149,15 +149,14 @@ CASES = {
 
 
 @pytest.mark.parametrize("case", list(CASES))
-@pytest.mark.parametrize("plan", ["tally", "join"])
-def test_edge_case(spark, case, plan):
+def test_edge_case(spark, case):
     old_rows, new_rows, defaults, overrides = CASES[case]
     old, new = frame(spark, old_rows), frame(spark, new_rows)
     for meaning, fn in DEFAULTS.items():
         assert bag(fn(old, new, K)) == bag(defaults[meaning]), (case, meaning)
     for name, (meaning, _, _) in FORMS.items():
         expected = overrides.get(name, defaults[meaning])
-        assert bag(form(name, old, new, K, plan=plan)) == bag(expected), (case, name, plan)
+        assert bag(form(name, old, new, K)) == bag(expected), (case, name)
 
 
 def test_policy_matrix_on_text_keys(spark):
@@ -222,3 +221,11 @@ def test_key_spellings_counts_each_way_a_key_is_written(spark):
         ("ab-1", "north", 1, 3, 1, 2, 2, 2),
         ("cd-2", N, 2, 2, 1, 1, 1, 1),
     ])
+
+
+def test_sentinel_comparison_of_seven_keys(spark):
+    keys = [f"k{i}" for i in range(7)]
+    schema = ", ".join(f"{k} int" for k in keys)
+    old = frame(spark, [(1,) * 6 + (N,)], schema)
+    new = frame(spark, [(1,) * 6 + (0,), (2,) * 7], schema)
+    assert bag(DEFAULTS["new_keys"](old, new, keys, nulls="sentinel")) == bag([(2,) * 7])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bagdelta.operators import estimate
 from bagdelta.operators.compare import changed_counts, new_keys, surplus_counts
 from bagdelta.sources.tables import read_pair
-from conftest import data_root
+from helpers import data_root
 
 K = ["id1", "id2"]
 
@@ -37,14 +37,12 @@ def test_new_and_changed_key_counts_within_bounds(pair):
     assert abs(est_changed - exact_changed) <= max(0.05 * exact_changed, 0.005 * keys_new)
 
 
-def test_sampled_estimate_scales_back_up(spark):
-    # Made-up pair with 30,000 keys: a coarse error bound forces a real sample.
-    old = spark.range(0, 30000).select(F.col("id").cast("int").alias("id1"), F.lit(1).alias("id2"))
-    new = spark.range(0, 36000).select(F.col("id").cast("int").alias("id1"), F.lit(1).alias("id2"))
-    rate = spark.range(1).select(estimate.sample_rate(new, K, error=0.05)).first()[0]
-    assert rate < 0.2
-    est = estimate.new_key_count(old, new, K, error=0.05).first()[0]
-    assert abs(est - 6000) <= 0.05 * 36000
+def test_new_key_estimate_beyond_the_sketch_size(spark):
+    # Made-up pair with more keys than the sketches have entries.
+    old = spark.range(0, 500_000).select(F.col("id").cast("int").alias("id1"), F.lit(1).alias("id2"))
+    new = spark.range(0, 600_000).select(F.col("id").cast("int").alias("id1"), F.lit(1).alias("id2"))
+    est = estimate.new_key_count(old, new, K).first()[0]
+    assert abs(est - 100_000) <= 0.005 * 600_000
 
 
 def test_heavy_keys_report_every_key_above_one_percent(pair):

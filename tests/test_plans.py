@@ -7,7 +7,7 @@ from bagdelta.operators.compare import new_keys, surplus_counts
 from bagdelta.operators.forms import FORMS, form
 from bagdelta.operators.tally import VariantTally, tally
 from bagdelta.sources.tables import read_pair
-from conftest import data_root
+from helpers import data_root
 
 K = ["id1", "id2"]
 
@@ -48,11 +48,3 @@ def test_no_python_and_no_nested_loop_join_in_the_spellings(spark):
         assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text, name
         if not name.endswith("not_in"):
             assert exchanges(text) == 1, name
-
-
-def test_join_plan_equals_tally_plan_on_dirty_tables(spark):
-    old, new = read_pair(spark, os.path.join(data_root(), "odd"), "data")
-    for name in FORMS:
-        tally_rows = form(name, old, new, K).collect()
-        join_rows = form(name, old, new, K, plan="join").collect()
-        assert sorted(map(tuple, tally_rows), key=repr) == sorted(map(tuple, join_rows), key=repr), name

@@ -13,7 +13,8 @@ import pytest
 from bagdelta.operators.bags import compare_bags, surplus_rows
 from bagdelta.operators.compare import changed_counts, lost_keys, new_keys, surplus_counts
 from bagdelta.operators.forms import FORMS, form
-from conftest import bag, frame
+from form_model import spelled
+from helpers import bag, frame
 
 K = ["id1", "id2"]
 VALUES = [None, 0, 1, 2]
@@ -80,11 +81,11 @@ def test_defaults_match_the_model(spark, case):
 
 
 @pytest.mark.parametrize("case", range(len(CASES)))
-def test_both_plans_of_every_spelling_agree(spark, case):
+def test_every_spelling_follows_its_rule(spark, case):
     old_rows, new_rows = CASES[case]
     old, new = frame(spark, old_rows), frame(spark, new_rows)
     for name in FORMS:
-        assert bag(form(name, old, new, K)) == bag(form(name, old, new, K, plan="join")), name
+        assert bag(form(name, old, new, K)) == Counter(spelled(name, old_rows, new_rows)), name
 
 
 @pytest.mark.parametrize("case", range(len(CASES)))

@@ -8,7 +8,7 @@ from bagdelta.operators.forms import FORMS
 from bagdelta.plans import pair_jobs, request_jobs
 from bagdelta.plans.requests import AUTO_TARGETS, dispatch, rejects, validate
 from bagdelta.sources.tables import read_pair, read_table
-from conftest import bag, data_root, frame
+from helpers import bag, data_root, frame
 
 SCHEMA = "request_id bigint, scenario smallint, nulls_policy string, via string"
 
@@ -51,8 +51,10 @@ def test_each_request_is_rejected_or_run_and_runs_its_target(spark):
     assert rejected.isdisjoint(valid) and rejected | set(valid) == {r["request_id"] for r in checked}
     rows = request_jobs.comparison_dispatch(spark, folder).collect()
     assert {r["request_id"] for r in rows} <= set(valid)
+    aside = spark.table(request_jobs.quarantine_table(folder)).collect()
+    assert {r["request_id"] for r in aside} == rejected and all(r["reason"] for r in aside)
     targets = {}
-    for request_id, target in list(valid.items())[:12]:
+    for request_id, target in valid.items():
         if target not in targets:
             df = getattr(pair_jobs, target)(spark, folder)
             cols = ["id1", "id2"] + (["nc"] if "nc" in df.columns else [])

@@ -1,15 +1,16 @@
 """The nine worked scenarios: three regimes of data times three comparisons.
 
 Each regime is a small original and replacement load. Every spelling of a
-scenario's comparison must return the scenario's expected rows, under both
-plans, and the default comparison must too.
+scenario's comparison must return the scenario's expected rows, and the default
+comparison must too.
 """
 
 import pytest
 
 from bagdelta.operators.compare import changed_counts, new_keys, surplus_counts
 from bagdelta.operators.forms import form
-from conftest import bag, frame
+from bagdelta.plans.scenarios import run_scenario
+from helpers import bag, frame
 
 N = None
 CLEAN = (
@@ -50,15 +51,22 @@ SCENARIOS = [
 
 
 @pytest.mark.parametrize("scenario,data,forms,default,expected", SCENARIOS, ids=[f"S{s[0]}" for s in SCENARIOS])
-@pytest.mark.parametrize("plan", ["tally", "join"])
-def test_every_spelling_gives_the_expected_rows(spark, scenario, data, forms, default, expected, plan):
+def test_every_spelling_gives_the_expected_rows(spark, scenario, data, forms, default, expected):
     old, new = frame(spark, data[0]), frame(spark, data[1])
     for name in forms:
-        got = form(name, old, new, ["id1", "id2"], plan=plan)
-        assert bag(got) == bag(expected), (name, plan)
+        got = form(name, old, new, ["id1", "id2"])
+        assert bag(got) == bag(expected), name
 
 
 @pytest.mark.parametrize("scenario,data,forms,default,expected", SCENARIOS, ids=[f"S{s[0]}" for s in SCENARIOS])
 def test_default_comparison_gives_the_expected_rows(spark, scenario, data, forms, default, expected):
     old, new = frame(spark, data[0]), frame(spark, data[1])
     assert bag(default(old, new, ["id1", "id2"])) == bag(expected)
+
+
+@pytest.mark.parametrize("scenario,data,forms,default,expected", SCENARIOS, ids=[f"S{s[0]}" for s in SCENARIOS])
+def test_scenario_run_returns_every_spelling_of_its_comparison(spark, scenario, data, forms, default, expected):
+    old, new = frame(spark, data[0]), frame(spark, data[1])
+    out = run_scenario(spark, old, new, ["id1", "id2"], scenario)
+    rows = [tuple(r) for r in out.collect()]
+    assert len(rows) == len(forms) * len(expected)

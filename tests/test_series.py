@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 from bagdelta.operators import series
-from conftest import bag
+from helpers import bag
 
 K = ["id1", "id2"]
 

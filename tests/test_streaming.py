@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from bagdelta.operators.compare import surplus_counts
 from bagdelta.operators.series import load_pairs, surplus_per_load
 from bagdelta.operators.tally import tally
+from bagdelta.plans import pair_jobs, series_jobs
 from bagdelta.sources.tables import SCHEMAS
+from bagdelta.streaming import jobs as stream_jobs
 from bagdelta.streaming.running import current_counts, run_counts
-from conftest import bag, data_root
+from helpers import bag, data_root
 
 K = ["id1", "id2"]
 
@@ -86,3 +88,15 @@ def test_series_stream_counts_late_rows_toward_their_own_load(spark):
     got = surplus_per_load(load_pairs(counted, K, count="cnt"), K)
     # Load 1 holds (5,5) x2; load 2 (5,5) x3 and (7,NULL); load 3 (5,5) x2.
     assert bag(got) == bag([(2, 5, 5, 1), (2, 7, None, 1)])
+
+
+def test_streams_read_a_table_of_part_files(spark, tmp_path):
+    folder = os.path.join(data_root(), "sf0.001")
+    for table in ("original_data", "replacement_data", "snapshot_series"):
+        spark.read.parquet(f"{folder}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    for job, batch in (
+        (stream_jobs.stream_surplus_counts, pair_jobs.snapshot_surplus_counts),
+        (stream_jobs.stream_series_surplus, series_jobs.series_surplus_chain),
+    ):
+        expected = bag(batch(spark, folder))
+        assert expected and bag(job(spark, str(tmp_path))) == expected

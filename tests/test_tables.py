@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bagdelta.plans import pair_jobs
 from bagdelta.plans.scenarios import run_scenario, scenario_forms
 from bagdelta.sources.catalog import append_rows, create_snapshot, drop_if_exists, materialize, with_row_id
-from conftest import bag, data_root, frame
+from helpers import bag, data_root, frame
 
 import pytest
 

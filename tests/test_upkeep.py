@@ -9,7 +9,7 @@ from bagdelta.operators.bags import repeat_rows
 from bagdelta.operators.quota import take_per_key
 from bagdelta.plans import coded_jobs, pair_jobs
 from bagdelta.plans.upkeep import append_missing, init_table, sync_into
-from conftest import bag, data_root
+from helpers import bag, data_root
 
 K = ["id1", "id2"]
 COLS = ["feed_row", "id1", "id2", "recorded_at", "loaded_at", "batch_no", "payload"]
@@ -68,8 +68,20 @@ def test_append_surplus_rows_laws(spark):
     oc, nc, total = _per_key(_rows(old)), _per_key(_rows(new)), _per_key(_rows(out))
     assert total == Counter({k: max(oc[k], nc[k]) for k in set(oc) | set(nc)})
     # Running again on its own output appends nothing.
-    again = append_missing(spark, "original_upkept", new.select(*COLS), K)
+    again = append_missing(spark, pair_jobs.upkept_table(folder), new.select(*COLS), K)
     assert again.count() == out.count()
+    assert pair_jobs.append_surplus_rows(spark, folder).count() == out.count()
+
+
+def test_append_goes_on_where_a_stopped_or_earlier_one_ended(spark):
+    rows = lambda numbers: spark.createDataFrame([(i, 1, 1) for i in numbers], "feed_row long, id1 int, id2 int")
+    init_table(spark, "upkeep_resumed", rows([50]).withColumn("appended", F.lit(False)))
+    # An append that was stopped halfway, then the same replacement, then a larger one.
+    rows([1]).withColumn("appended", F.lit(True)).write.insertInto("upkeep_resumed")
+    append_missing(spark, "upkeep_resumed", rows(range(4)), K)
+    out = append_missing(spark, "upkeep_resumed", rows(range(6)), K)
+    added = [r["feed_row"] for r in out.where("appended").collect()]
+    assert len(added) == 5 and len(set(added)) == 5 and set(added) <= set(range(6))
 
 
 def test_sync_laws_and_second_run(spark):
