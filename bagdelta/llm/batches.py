@@ -46,11 +46,13 @@ def map_texts(
     """``docs`` without ``text``, with the columns ``added`` that a function gives for each text.
 
     ``make`` runs once per task and returns the function, which takes a list of
-    texts (NULL is read as empty) and returns a list per added column. Work is
+    texts (NULL is read as empty) and returns a list per added column. A column of
+    ``docs`` that is called like an added one is replaced by it. Work is
     cut into slices, so a worker holds a few megabytes whatever the table's size.
     """
     new = StructType.fromDDL(added)
-    kept, names = [c for c in docs.columns if c != text], new.names
+    names = new.names
+    kept = [c for c in docs.columns if c != text and c.lower() not in names]
     schema = StructType([*docs.select(*kept).schema, *new])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -56,7 +56,7 @@ def encode_and_decode(docs: DataFrame, ranks: bytes, text: str = "text", pattern
     """Replace ``text`` by ``ids`` (packed) and ``decoded`` (the bytes that the ids stand for).
 
     NULL and empty texts have no ids. Repeated rows are encoded like any other.
-    Other columns pass through; they must not be called ``ids`` or ``decoded``.
+    Other columns pass through, but for such as are called ``ids`` or ``decoded``.
     """
 
     def make():

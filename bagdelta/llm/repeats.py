@@ -239,13 +239,15 @@ def _cut(part: Slice, starts: np.ndarray, whole_characters: bool) -> dict[str, l
 
 
 def without_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
-    """``docs`` (``doc_id, text`` and others) with ``n_bytes, kept, spans`` in place of ``text``.
+    """``docs`` (``doc_id, text`` and others) with ``n_bytes, kept, spans`` in place of ``text``
+    and of columns called so.
 
     ``kept`` has the bytes that remain, ``spans`` the removed ranges. With
     ``whole_characters`` a character goes only if all of its bytes do, so ``kept`` is
     still text. NULL texts are read as empty. A NULL id counts as the smallest. Rows that share an id are ordered by where
     they were read. Texts under 100 bytes stay whole.
     """
+    docs = docs.drop("n_bytes", "kept", "spans")
     packed = stage(_pack(docs), "text_slices")
     shards = max(1, (packed.agg(F.sum("n_bytes")).first()[0] or 0) // SHARD_BYTES)
     shared = _shared_anchors(packed.drop("rest"), shards).groupBy("slice").agg(F.collect_list("grams").alias("grams"))
