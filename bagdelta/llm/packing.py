@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,7 @@ ISLANDS = 2
 EPOCHS = 2
 GENERATIONS = 3
 # Distinct words whose ids a worker remembers.
-WORD_CACHE = 400_000
+WORD_CACHE = 1_000_000
 
 
 class WordEncoder:
@@ -71,6 +72,8 @@ class WordEncoder:
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """Ids of each text."""
+        # The tokenizer lower-cases anyway; doing so for A-Z first leaves fewer distinct words.
+        texts = [t.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass") for t in texts]
         split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         wanted = set().union(*split)
         if new := [w for w in wanted if w not in self.number]:
@@ -87,6 +90,12 @@ class WordEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: bytes) -> WordEncoder:
+    """One encoder per worker process, so later tasks know the words of earlier ones."""
+    return WordEncoder(vocabulary)
+
+
 def cut_pieces(docs: DataFrame, vocabulary: bytes, text: str = "text") -> DataFrame:
     """One row per piece: the columns of ``docs`` but ``text``, then ``piece, start, length, ids``.
 
@@ -95,7 +104,7 @@ def cut_pieces(docs: DataFrame, vocabulary: bytes, text: str = "text") -> DataFr
     """
 
     def make():
-        encoder = WordEncoder(vocabulary)
+        encoder = _encoder(vocabulary)
 
         def work(texts: list[str]) -> dict[str, list]:
             return {"ids": [np.append(i, END_OF_TEXT).astype("<u4").tobytes() for i in encoder.encode(texts)]}
