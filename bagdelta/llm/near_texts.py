@@ -128,7 +128,7 @@ def _across(member: DataFrame, classes: DataFrame, sets: DataFrame, component: D
     alone = held.groupBy("shingle").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).where("n = 1")
     alone = alone.groupBy("id").agg(F.count(F.lit(1)).alias("alone"))
     known = classes.select("id", "n_shingles", "buckets").join(alone, "id", "left").na.fill(0, ["alone"])
-    known = known.withColumn("common", F.col("n_shingles") - F.col("alone")).drop("n_shingles")
+    known = known.withColumn("common", F.col("n_shingles") - F.col("alone")).drop("alone")
     one = placed.join(known, "id")
     other = one.select(*[F.col(c).alias(f"other_{c}") for c in one.columns])
     most = F.least("common", "other_common")
@@ -136,7 +136,7 @@ def _across(member: DataFrame, classes: DataFrame, sets: DataFrame, component: D
         other,
         (F.col("bucket") == F.col("other_bucket"))
         & (F.col("component") < F.col("other_component"))
-        & (100 * most >= LEAST_PERCENT * (most + F.col("alone") + F.col("other_alone")))
+        & (100 * most >= LEAST_PERCENT * (F.col("n_shingles") + F.col("other_n_shingles") - most))
         & (F.col("bucket") == F.get(F.array_intersect("buckets", "other_buckets"), F.lit(0))),
     ).select("id", F.col("other_id").alias("pick"))
 
