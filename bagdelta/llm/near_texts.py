@@ -38,6 +38,8 @@ BANDS, ROWS = 24, 5
 LEAST_MINIMA = 82
 # Members that all others of a bucket are compared with.
 PICKS = 3
+# Bits that mark the ids whose texts are read again: 8 MB, whatever the table's size.
+MARKS = 2**26
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = mix(np.arange(1001, 1001 + BANDS * ROWS, dtype=np.uint64)).astype(np.uint32)
 
@@ -141,6 +143,21 @@ def _across(member: DataFrame, classes: DataFrame, sets: DataFrame, component: D
     ).select("id", F.col("other_id").alias("pick"))
 
 
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is in ``ids``.
+
+    A bitmap of hashed ids, of fixed size and so safe to broadcast, first drops most
+    other rows where they are read. Only the texts that remain are shuffled for the exact test.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    place = F.bitmap_bit_position(slot)
+    bits = ids.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    likely = docs.join(F.broadcast(bits), F.bitmap_bucket_number(slot) == F.col("part"))
+    likely = likely.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*docs.columns)
+    return likely.join(ids, "doc_id", "left_semi")
+
+
 def near_texts(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id, text``).
 
@@ -169,7 +186,7 @@ def near_texts(docs: DataFrame) -> DataFrame:
     def hold():
         return lambda texts: {"held": [shingles(t).tobytes() for t in texts]}
 
-    sets = map_texts(docs.join(involved, "doc_id", "left_semi"), "text", hold, "held binary")
+    sets = map_texts(_marked(docs, involved), "text", hold, "held binary")
     sets = stage(sets.withColumnRenamed("doc_id", "id").dropDuplicates(["id"]), "shingle_sets")
 
     pair = [F.greatest("id", "pick").alias("a"), F.least("id", "pick").alias("b")]
