@@ -8,8 +8,8 @@ Minima are banded: documents that agree in all minima of a band meet in a bucket
    others. In a group of thousands of copies these are the texts that the others were made
    from, so the group falls together without its members meeting in pairs.
 3. Members of a bucket that are then still in different components are compared with
-   one another, so no link between components is lost to step 2. Shingles that a text has
-   alone bound how similar it can be to any other; pairs beyond that bound are never made.
+   one another, so no link between components is lost to step 2. They meet on rare shingles
+   in which both differ from the bucket's first pick, which every such linked pair shares.
 
 A comparison first checks sizes and signatures, and then confirms on the full sets.
 Components are found by alternating large-star and small-star.
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bagdelta.llm.batches import map_texts, read
+from bagdelta.llm.batches import map_texts, read, slices
 from bagdelta.llm.components import connected_components
 from bagdelta.llm.shingles import mix, shingles
 from bagdelta.sources.catalog import stage
@@ -112,35 +112,78 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
 
 
-def _across(member: DataFrame, classes: DataFrame, sets: DataFrame, component: DataFrame) -> DataFrame:
-    """Pairs (``id, pick``) that share a bucket, are in different components and may be similar; each pair once."""
+def _differences(around: DataFrame, sets: DataFrame) -> DataFrame:
+    """The shingles in which each text of ``around`` (``centre, id, component``) differs from its centre.
+
+    With sizes m and n, two texts are linked if they differ in at most
+    (100 - p) / (100 + p) * (m + n) shingles, where p is ``LEAST_PERCENT``. ``excess`` carries a
+    text's part of that rule in whole numbers: a linked pair shares at least the sum of its two
+    ``excess`` / (2 * (100 + p)) differences. ``first`` is how many of a text's differences, in any order
+    common to all texts, must hold one that it shares with a linked text of another component.
+    """
+    gap, both = 100 - LEAST_PERCENT, 100 + LEAST_PERCENT
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "x"):
+                rows, apart = [], []
+                for own, middle in zip(part.column("x").to_pylist(), part.column("y").to_pylist(), strict=True):
+                    own, middle = np.frombuffer(own, dtype=np.int64), np.frombuffer(middle, dtype=np.int64)
+                    shingle = np.setxor1d(own, middle, assume_unique=True)
+                    excess = both * len(shingle) - gap * len(own)
+                    if excess <= gap * len(middle):  # linked to the centre, so its partner is not
+                        least = -(-(excess + gap * len(middle) + 1) // (2 * both))
+                    else:
+                        least = -(-(excess - gap * (100 * len(own) // LEAST_PERCENT)) // both)
+                    rows.append((len(shingle), excess, len(shingle) - max(1, least) + 1))
+                    apart.append(shingle)
+                told = np.repeat(np.array(rows, dtype=np.int64), [len(a) for a in apart], axis=0)
+                at = pa.array(np.repeat(np.arange(len(apart)), [len(a) for a in apart]))
+                columns = [part.column(c).take(at) for c in ("centre", "id", "component")]
+                columns += [pa.array(np.concatenate(apart)), *(pa.array(told[:, i].copy()) for i in range(3))]
+                yield pa.RecordBatch.from_arrays(
+                    columns, names=["centre", "id", "component", "shingle", "total", "excess", "first"]
+                )
+
+    joined = around.join(sets.select("id", F.col("held").alias("x")), "id")
+    joined = joined.join(sets.select(F.col("id").alias("centre"), F.col("held").alias("y")), "centre")
+    return joined.select("centre", "id", "component", "x", "y").mapInArrow(
+        run, "centre bigint, id bigint, component bigint, shingle bigint, total bigint, excess bigint, first bigint"
+    )
+
+
+def _across(member: DataFrame, picks: DataFrame, sets: DataFrame, component: DataFrame) -> DataFrame:
+    """Pairs (``id, pick``) that share a bucket, are in different components and may be similar; each pair once.
+
+    The bucket's first pick is its centre. Of a linked pair in different components, one text at least is
+    not linked to the centre, and then the two share differences from it. They meet on the
+    rarest of these, so texts that each differ from the centre in their own way never make a pair.
+    """
     component = component.withColumnRenamed("node", "id")
     placed = member.join(component, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    placed = stage(placed.join(mixed.select("bucket"), "bucket"), "mixed_buckets")
+    centres = picks.where("rank = 1").select("bucket", F.col("pick").alias("centre")).join(mixed, "bucket")
+    around = placed.join(centres, "bucket").select("centre", "id", "component").distinct()
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, held in zip(batch.column("id").to_pylist(), batch.column("held").to_pylist(), strict=True):
-                own = np.frombuffer(held, dtype=np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), doc)), pa.array(own)], names=["id", "shingle"])
-
-    # What a text shares with no other text here, it shares with no partner.
-    held = sets.join(placed.select("id").distinct(), "id", "left_semi").mapInArrow(unpack, "id bigint, shingle bigint")
-    alone = held.groupBy("shingle").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).where("n = 1")
-    alone = alone.groupBy("id").agg(F.count(F.lit(1)).alias("alone"))
-    known = classes.select("id", "n_shingles", "buckets").join(alone, "id", "left").na.fill(0, ["alone"])
-    known = known.withColumn("common", F.col("n_shingles") - F.col("alone")).drop("alone")
-    one = placed.join(known, "id")
+    apart = stage(_differences(around, sets), "centre_differences")
+    known = apart.groupBy("centre", "shingle").agg(
+        F.count(F.lit(1)).alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi")
+    )
+    place = F.row_number().over(Window.partitionBy("centre", "id").orderBy("n", "shingle"))
+    one = apart.join(known, ["centre", "shingle"]).withColumn("place", place).where("place <= first AND lo < hi")
+    one = stage(
+        one.select("centre", "shingle", "id", "component", "excess", (F.col("total") - F.col("place")).alias("later")),
+        "rare_differences",
+    )
     other = one.select(*[F.col(c).alias(f"other_{c}") for c in one.columns])
-    most = F.least("common", "other_common")
     return one.join(
         other,
-        (F.col("bucket") == F.col("other_bucket"))
+        (F.col("centre") == F.col("other_centre"))
+        & (F.col("shingle") == F.col("other_shingle"))
         & (F.col("component") < F.col("other_component"))
-        & (100 * most >= LEAST_PERCENT * (F.col("n_shingles") + F.col("other_n_shingles") - most))
-        & (F.col("bucket") == F.get(F.array_intersect("buckets", "other_buckets"), F.lit(0))),
-    ).select("id", F.col("other_id").alias("pick"))
+        # The first difference that two texts share is followed by all others that they share.
+        & (2 * (100 + LEAST_PERCENT) * (1 + F.least("later", "other_later")) >= F.col("excess") + F.col("other_excess")),
+    ).select("id", F.col("other_id").alias("pick")).distinct()
 
 
 def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -193,7 +236,7 @@ def near_texts(docs: DataFrame) -> DataFrame:
     compared = stage(member.join(picks, "bucket").where("id <> pick").select(*pair).distinct(), "compared_pairs")
     first = stage(_confirm(_alike(compared, classes), sets), "near_links")
 
-    rest = _across(member, classes, sets, connected_components(first)).select(*pair)
+    rest = _across(member, picks, sets, connected_components(first)).select(*pair)
     rest = rest.join(compared, ["a", "b"], "left_anti")
     second = stage(_confirm(_alike(rest, classes), sets), "near_links")
 

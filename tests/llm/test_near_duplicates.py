@@ -57,6 +57,26 @@ def test_near_texts_match_all_pairs(spark):
     }
 
 
+def test_near_texts_reached_only_through_other_copies(spark):
+    rng = random.Random(9)
+    texts = [[f"v{rng.randrange(300)}" for _ in range(150)]]
+    for i in range(150):
+        copy, at = list(rng.choice(texts)), rng.randrange(140)
+        edit = i % 3
+        if edit == 0:
+            copy[at : at + 2] = [f"new{i}"]
+        elif edit == 1:
+            del copy[at : at + 6]
+        else:
+            copy[at:at] = [f"v{rng.randrange(300)}" for _ in range(5)]
+        texts.append(copy)
+    held = {i: shingles(" ".join(t)) for i, t in enumerate(texts)}
+    linked = [(a, b) for a in held for b in held if a < b and 100 * len(held[a] & held[b]) >= 85 * len(held[a] | held[b])]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    out = near_texts(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in out} == groups(held, linked)
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(5, 16))
