@@ -187,10 +187,11 @@ def _across(member: DataFrame, picks: DataFrame, sets: DataFrame, component: Dat
 
 
 def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is in ``ids``.
+    """Rows of ``docs`` whose ``doc_id`` is in ``ids``, which are distinct.
 
     A bitmap of hashed ids, of fixed size and so safe to broadcast, first drops most
-    other rows where they are read. Only the texts that remain are shuffled for the exact test.
+    other rows where they are read. Only the texts that remain are shuffled for the exact test,
+    an inner join, as Spark would move a semi join in front of the bitmap.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
     place = F.bitmap_bit_position(slot)
@@ -198,7 +199,7 @@ def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
     byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     likely = docs.join(F.broadcast(bits), F.bitmap_bucket_number(slot) == F.col("part"))
     likely = likely.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*docs.columns)
-    return likely.join(ids, "doc_id", "left_semi")
+    return likely.join(ids, "doc_id").select(*docs.columns)
 
 
 def near_texts(docs: DataFrame) -> DataFrame:
