@@ -225,21 +225,22 @@ def near_texts(docs: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "id"))
     picks = member.join(met, "id").select("bucket", F.col("id").alias("pick"), rank.alias("rank")).where(F.col("rank") <= PICKS)
 
-    involved = member.select(F.col("id").alias("doc_id")).distinct()
+    involved = member.select("id").distinct()
+    signatures = stage(classes.select("id", "n_shingles", "signature").join(involved, "id"), "candidate_signatures")
 
     def hold():
         return lambda texts: {"held": [shingles(t).tobytes() for t in texts]}
 
-    sets = map_texts(_marked(docs, involved), "text", hold, "held binary")
+    sets = map_texts(_marked(docs, involved.withColumnRenamed("id", "doc_id")), "text", hold, "held binary")
     sets = stage(sets.withColumnRenamed("doc_id", "id").dropDuplicates(["id"]), "shingle_sets")
 
     pair = [F.greatest("id", "pick").alias("a"), F.least("id", "pick").alias("b")]
     compared = stage(member.join(picks, "bucket").where("id <> pick").select(*pair).distinct(), "compared_pairs")
-    first = stage(_confirm(_alike(compared, classes), sets), "near_links")
+    first = stage(_confirm(_alike(compared, signatures), sets), "near_links")
 
     rest = _across(member, picks, sets, connected_components(first)).select(*pair)
     rest = rest.join(compared, ["a", "b"], "left_anti")
-    second = stage(_confirm(_alike(rest, classes), sets), "near_links")
+    second = stage(_confirm(_alike(rest, signatures), sets), "near_links")
 
     component = connected_components(first.unionByName(second)).withColumnRenamed("node", "id")
     ranked = classes.join(component, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
