@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from bagdelta.functions.keys import check_policy, null_pattern
 from bagdelta.operators.not_in import not_in_rows
 from bagdelta.operators.tally import VariantTally, tally
+from bagdelta.sources.catalog import stage
 
 # Every spelling: name -> (meaning, via, nulls).
 FORMS: dict[str, tuple[str, str, str]] = {
@@ -206,7 +207,8 @@ def run_form(
         vt = VariantTally(old, new, keys, blanks=blanks, old_count=old_count, new_count=new_count)
     raw = vt.raw() if vt is not None else _plain_raw(old, new, keys, old_count, new_count)
     if via == "not_in":
-        return not_in_rows(meaning, raw, keys)
+        # Every tested column reads the tally again, so both loads are counted once and saved.
+        return not_in_rows(meaning, stage(raw, "not_in_tally"), keys)
     return _tally_rows(meaning, via, nulls, raw, keys, vt)
 
 

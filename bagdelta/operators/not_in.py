@@ -10,7 +10,8 @@ nested-loop join. Here each tested column instead gets its distinct old
 values (one aggregation), a left join against them (sort-merge, or broadcast
 when adaptive execution finds that side small) and two per-table scalars: the
 old row count and whether the column holds a NULL. The scalars are scalar
-subqueries, evaluated once and inlined as literals.
+subqueries, evaluated once and inlined as literals. All of them read the tally,
+so callers pass one that is saved.
 """
 
 from __future__ import annotations
@@ -63,11 +64,12 @@ def not_in_rows(meaning: str, raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     cond = None
     for i, (p, t) in enumerate(zip(probe, tested, strict=True)):
         if t == "oc":
-            # The counts are compared against old's counts (never NULL).
+            # The counts are compared against old's counts (never NULL). Keys with k different counts
+            # hold at least k * k / 2 rows, so a trillion rows have under two million counts to broadcast.
             seen_counts = counted_old.select(F.col("oc").alias(f"__v{i}")).distinct().withColumn(
                 f"__hit{i}", F.lit(True)
             )
-            cand = cand.join(seen_counts, cand["nc"] == seen_counts[f"__v{i}"], "left").drop(f"__v{i}")
+            cand = cand.join(F.broadcast(seen_counts), cand["nc"] == seen_counts[f"__v{i}"], "left").drop(f"__v{i}")
         else:
             cand = _mark_seen(cand, counted_old, t, i)
         test = empty | (F.col(p).isNotNull() & ~has_null[i] & F.col(f"__hit{i}").isNull())

@@ -48,3 +48,10 @@ def test_no_python_and_no_nested_loop_join_in_the_spellings(spark):
         assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text, name
         if not name.endswith("not_in"):
             assert exchanges(text) == 1, name
+
+
+def test_not_in_counts_each_load_once(spark):
+    old, new = _pair(spark)
+    for name in ("new_keys_not_in", "changed_counts_not_in"):
+        files = form(name, old, new, K).inputFiles()
+        assert files and all("not_in_tally" in f for f in files), name
