@@ -34,6 +34,14 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _order(values: np.ndarray) -> np.ndarray:
+    """``np.argsort(values, kind="stable")``, but faster for hashes: positions take the place of their low bits."""
+    low = np.uint64((1 << len(values).bit_length()) - 1)
+    order = (np.sort((values & ~low) | np.arange(len(values), dtype=np.uint64)) & low).astype(np.int64)
+    found = values[order]
+    return order if (found[1:] >= found[:-1]).all() else np.argsort(values, kind="stable")
+
+
 def fingerprint(text: str) -> str:
     """Four hex digits per slot; ``0000`` where the text has no k-mer for the slot.
 
@@ -48,23 +56,22 @@ def fingerprint(text: str) -> str:
         grams = grams[:1] * _ODD + np.uint64(len(text))
     slots = np.zeros(1 << SLOT_BITS, dtype=np.uint64)
     if text:
-        # The low bits of a hash make room for the position, so values can be sorted alone.
-        low = np.uint64((1 << max(1, len(grams).bit_length())) - 1)
-        place = np.arange(len(grams), dtype=np.uint64)
-        keys = np.sort((_mix(grams) & ~low) | place)
-        gram, at = keys & ~low, keys & low
+        hashed = _mix(grams)
+        place = _order(hashed)
+        gram = hashed[place]
         begins = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]]))
         occurrence = np.arange(len(gram)) - np.repeat(begins, np.diff(np.append(begins, len(gram))))
-        keys = np.sort((_mix(gram + occurrence.astype(np.uint64) * _ODD) & ~low) | at)
+        # Positions only order what is selected. No hash may depend on them or on the text's length.
+        keys = _mix(gram + occurrence.astype(np.uint64) * _ODD)
+        least = _order(keys)
+        keys, at = keys[least], place[least]
         bounds = np.searchsorted(keys, np.arange(1 << SLOT_BITS, dtype=np.uint64) << np.uint64(64 - SLOT_BITS))
         ends = np.append(bounds[1:], len(keys))
         chosen = bounds[:, None] + np.arange(SELECTED)
         there = chosen < ends[:, None]
-        picked = keys[np.minimum(chosen, len(keys) - 1)]
-        order = np.argsort(np.where(there, picked & low, np.uint64(2**63)), axis=1, kind="stable")
-        values = np.take_along_axis(np.where(there, picked & ~low, np.uint64(0)), order, axis=1)
-        # Positions differ between texts, so only what remains above every text's position bits may count.
-        values >>= np.uint64(36)
+        chosen = np.minimum(chosen, len(keys) - 1)
+        order = np.argsort(np.where(there, at[chosen], len(keys)), axis=1, kind="stable")
+        values = np.take_along_axis(np.where(there, keys[chosen], np.uint64(0)), order, axis=1)
         for column in range(SELECTED):
             slots = _mix(slots * _ODD + values[:, column] + np.uint64(column + 1))
         slots = np.where(there.any(axis=1), slots % np.uint64(0xFFFF) + np.uint64(1), np.uint64(0))

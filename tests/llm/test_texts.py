@@ -76,6 +76,16 @@ def test_fingerprints_follow_edits_and_order(spark):
     assert len(out) == len(ODD) and out[6]["near_next"] == 1.0 and out[6]["fingerprint"] == out[7]["fingerprint"]
 
 
+def test_fingerprints_do_not_depend_on_the_text_length():
+    rng = random.Random(5)
+    text = "".join(rng.choices("abcdefgh ", k=1_030))
+    mark = edit_fingerprint.fingerprint(text)
+    # The numbers of k-mers lie on both sides of a power of two.
+    for size in (1_029, 1_031, 1_020):
+        other = (text + "?")[:size]
+        assert edit_fingerprint.likeness(mark, edit_fingerprint.fingerprint(other)) > 0.8, size
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(8)
     letters = {"aa": "abcde", "bb": "abxyz"}
