@@ -17,7 +17,10 @@ Components are found by alternating large-star and small-star.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,53 +32,81 @@ from bagdelta.llm.components import connected_components
 from bagdelta.llm.shingles import mix, shingles
 from bagdelta.sources.catalog import stage
 
-# Links need 100 * common >= LEAST_PERCENT * all shingles of the two.
+# Links need 100 * common >= percent * all shingles of the two, by default with this percentage.
 LEAST_PERCENT = 85
-# A linked pair at the threshold shares no band with probability (1 - 0.85**5)**24 < 1e-6.
-BANDS, ROWS = 24, 5
-# Pairs that agree in fewer minima are not confirmed. At the threshold 102 of 120 agree
-# on average with a deviation of 4, so under one linked pair in a million is lost.
-LEAST_MINIMA = 82
+# Minima per text at most.
+MINIMA = 120
+# Linked pairs at the threshold that share no band, or agree in too few minima to be confirmed.
+MISSED = 1e-6
 # Members that all others of a bucket are compared with.
 PICKS = 3
 # Bits that mark the ids whose texts are read again: 8 MB, whatever the table's size.
 MARKS = 2**26
-_FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-_SHIFTS = mix(np.arange(1001, 1001 + BANDS * ROWS, dtype=np.uint64)).astype(np.uint32)
+_FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+_SHIFTS = mix(np.arange(1001, 1001 + MINIMA, dtype=np.uint64)).astype(np.uint32)
 
 
-def minima(held: np.ndarray) -> np.ndarray:
-    """The least value of each universal hash function over a set of shingles."""
-    least = np.full(BANDS * ROWS, 2**32 - 1, dtype=np.uint32)
+class Rule(NamedTuple):
+    """When two texts are linked, and how their minima tell that they may be."""
+
+    percent: int
+    bands: int
+    rows: int
+    least_minima: int
+
+
+def link_rule(percent: int) -> Rule:
+    """The rule for a threshold: as many rows a band as ``MINIMA`` allow, so that few other texts meet.
+
+    A linked pair at the threshold agrees in each minimum with probability ``percent`` / 100.
+    """
+    agree = percent / 100
+    needed = {rows: math.ceil(math.log(MISSED) / math.log1p(-min(agree**rows, 1 - 1e-9))) for rows in range(1, 9)}
+    fitting = [rows for rows, number in needed.items() if rows * number <= MINIMA]
+    if not fitting:
+        raise ValueError(f"{MINIMA} minima are too few to find texts that are {percent}% alike")
+    rows = max(fitting)
+    total = rows * needed[rows]
+    least, fewer = 0, (1 - agree) ** total
+    while least < total and fewer < MISSED:
+        least += 1
+        fewer += math.comb(total, least) * agree**least * (1 - agree) ** (total - least)
+    return Rule(percent, needed[rows], rows, least)
+
+
+def minima(held: np.ndarray, number: int) -> np.ndarray:
+    """The least value of each of ``number`` universal hash functions over a set of shingles."""
+    least = np.full(number, 2**32 - 1, dtype=np.uint32)
+    factors, shifts = _FACTORS[:number, None], _SHIFTS[:number, None]
     short = (held >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(short), 4_096):
-        least = np.minimum(least, (_FACTORS[:, None] * short[at : at + 4_096] + _SHIFTS[:, None]).min(axis=1))
+        least = np.minimum(least, (factors * short[at : at + 4_096] + shifts).min(axis=1))
     return least
 
 
-def bands(least: np.ndarray) -> np.ndarray:
+def bands(least: np.ndarray, rule: Rule) -> np.ndarray:
     """A bucket number for each band of minima."""
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in least.reshape(BANDS, ROWS).T.astype(np.uint64):
+    keys = np.arange(1, rule.bands + 1, dtype=np.uint64)
+    for column in least.reshape(rule.bands, rule.rows).T.astype(np.uint64):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
     return keys.view(np.int64)
 
 
-def _signatures(texts: list[str]) -> dict[str, list]:
+def _signatures(texts: list[str], rule: Rule) -> dict[str, list]:
     out: dict[str, list] = {"n_shingles": [], "digest": [], "signature": [], "buckets": []}
     for text in texts:
         held = shingles(text)
-        least = minima(held)
+        least = minima(held, rule.bands * rule.rows)
         total = (held.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(held + np.uint64(1))), np.uint64(len(held)))
         out["n_shingles"].append(len(held))
         out["digest"].append(np.array(total, dtype=np.uint64).tobytes() if len(held) else None)
         out["signature"].append(least.astype(np.uint8).tobytes())
-        out["buckets"].append(bands(least) if len(held) else [])
+        out["buckets"].append(bands(least, rule) if len(held) else [])
     out["buckets"] = pa.array(out["buckets"], type=pa.list_(pa.int64()))
     return out
 
 
-def _alike(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+def _alike(pairs: DataFrame, signatures: DataFrame, rule: Rule) -> DataFrame:
     """The pairs (``a, b``) whose sizes and signatures allow a link."""
     side = lambda name: signatures.select(
         F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("signature").alias(f"s_{name}")
@@ -84,18 +115,18 @@ def _alike(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, other = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8).reshape(-1, BANDS * ROWS)
+                np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8).reshape(-1, rule.bands * rule.rows)
                 for c in ("s_a", "s_b")
             )
-            yield batch.select(["a", "b"]).filter(pa.array((one == other).sum(axis=1) >= LEAST_MINIMA))
+            yield batch.select(["a", "b"]).filter(pa.array((one == other).sum(axis=1) >= rule.least_minima))
 
     sized = pairs.join(side("a"), "a").join(side("b"), "b").where(
-        100 * F.least("n_a", "n_b") >= LEAST_PERCENT * F.greatest("n_a", "n_b")
+        100 * F.least("n_a", "n_b") >= rule.percent * F.greatest("n_a", "n_b")
     )
     return sized.select("a", "b", "s_a", "s_b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     """The pairs (``a, b``) whose full sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +135,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             for one, other in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
                 both = np.sort(np.frombuffer(one + other, dtype=np.uint64))
                 common = int((both[1:] == both[:-1]).sum())
-                sure.append(100 * common >= LEAST_PERCENT * (len(both) - common))
+                sure.append(100 * common >= rule.percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(sure, type=pa.bool_()))
 
     joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("held").alias("x")), "a")
@@ -112,16 +143,16 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
 
 
-def _differences(around: DataFrame, sets: DataFrame) -> DataFrame:
+def _differences(around: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     """The shingles in which each text of ``around`` (``centre, id, component``) differs from its centre.
 
     With sizes m and n, two texts are linked if they differ in at most
-    (100 - p) / (100 + p) * (m + n) shingles, where p is ``LEAST_PERCENT``. ``excess`` carries a
+    (100 - p) / (100 + p) * (m + n) shingles, where p is the rule's percentage. ``excess`` carries a
     text's part of that rule in whole numbers: a linked pair shares at least the sum of its two
     ``excess`` / (2 * (100 + p)) differences. ``first`` is how many of a text's differences, in any order
     common to all texts, must hold one that it shares with a linked text of another component.
     """
-    gap, both = 100 - LEAST_PERCENT, 100 + LEAST_PERCENT
+    gap, both = 100 - rule.percent, 100 + rule.percent
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,7 +165,7 @@ def _differences(around: DataFrame, sets: DataFrame) -> DataFrame:
                     if excess <= gap * len(middle):  # linked to the centre, so its partner is not
                         least = -(-(excess + gap * len(middle) + 1) // (2 * both))
                     else:
-                        least = -(-(excess - gap * (100 * len(own) // LEAST_PERCENT)) // both)
+                        least = -(-(excess - gap * (100 * len(own) // rule.percent)) // both)
                     rows.append((len(shingle), excess, len(shingle) - max(1, least) + 1))
                     apart.append(shingle)
                 told = np.repeat(np.array(rows, dtype=np.int64), [len(a) for a in apart], axis=0)
@@ -152,7 +183,7 @@ def _differences(around: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _across(member: DataFrame, picks: DataFrame, sets: DataFrame, component: DataFrame) -> DataFrame:
+def _across(member: DataFrame, picks: DataFrame, sets: DataFrame, component: DataFrame, rule: Rule) -> DataFrame:
     """Pairs (``id, pick``) that share a bucket, are in different components and may be similar; each pair once.
 
     The bucket's first pick is its centre. Of a linked pair in different components, one text at least is
@@ -165,7 +196,7 @@ def _across(member: DataFrame, picks: DataFrame, sets: DataFrame, component: Dat
     centres = picks.where("rank = 1").select("bucket", F.col("pick").alias("centre")).join(mixed, "bucket")
     around = placed.join(centres, "bucket").select("centre", "id", "component").distinct()
 
-    apart = stage(_differences(around, sets), "centre_differences")
+    apart = stage(_differences(around, sets, rule), "centre_differences")
     known = apart.groupBy("centre", "shingle").agg(
         F.count(F.lit(1)).alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi")
     )
@@ -182,7 +213,7 @@ def _across(member: DataFrame, picks: DataFrame, sets: DataFrame, component: Dat
         & (F.col("shingle") == F.col("other_shingle"))
         & (F.col("component") < F.col("other_component"))
         # The first difference that two texts share is followed by all others that they share.
-        & (2 * (100 + LEAST_PERCENT) * (1 + F.least("later", "other_later")) >= F.col("excess") + F.col("other_excess")),
+        & (2 * (100 + rule.percent) * (1 + F.least("later", "other_later")) >= F.col("excess") + F.col("other_excess")),
     ).select("id", F.col("other_id").alias("pick")).distinct()
 
 
@@ -202,16 +233,19 @@ def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return likely.join(ids, "doc_id").select(*docs.columns)
 
 
-def near_texts(docs: DataFrame) -> DataFrame:
+def near_texts(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id, text``).
 
+    Two documents are linked if they share ``percent`` of all their shingles.
+
     Documents without words, NULL texts included, link with nothing. Rows that repeat
     an id count as one document for the component and appear as often as given; ids
     must not be NULL for a row to be linked.
     """
+    rule = link_rule(percent)
     docs = docs.select("doc_id", "text")
     columns = "n_shingles bigint, digest binary, signature binary, buckets array<bigint>"
-    signed = stage(map_texts(docs, "text", lambda: _signatures, columns), "minhash_signatures")
+    signed = stage(map_texts(docs, "text", lambda: partial(_signatures, rule=rule), columns), "minhash_signatures")
     classes = signed.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"),
         F.first("buckets").alias("buckets"),
@@ -236,11 +270,11 @@ def near_texts(docs: DataFrame) -> DataFrame:
 
     pair = [F.greatest("id", "pick").alias("a"), F.least("id", "pick").alias("b")]
     compared = stage(member.join(picks, "bucket").where("id <> pick").select(*pair).distinct(), "compared_pairs")
-    first = stage(_confirm(_alike(compared, signatures), sets), "near_links")
+    first = stage(_confirm(_alike(compared, signatures, rule), sets, rule), "near_links")
 
-    rest = _across(member, picks, sets, connected_components(first)).select(*pair)
+    rest = _across(member, picks, sets, connected_components(first), rule).select(*pair)
     rest = rest.join(compared, ["a", "b"], "left_anti")
-    second = stage(_confirm(_alike(rest, signatures), sets), "near_links")
+    second = stage(_confirm(_alike(rest, signatures, rule), sets, rule), "near_links")
 
     component = connected_components(first.unionByName(second)).withColumnRenamed("node", "id")
     ranked = classes.join(component, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))

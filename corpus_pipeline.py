@@ -14,6 +14,9 @@ from bagdelta.llm import language, near_texts, packing, repeats, toxicity
 from bagdelta.llm.batches import read
 from bagdelta.sources.catalog import stage
 
+# Documents that share this percentage of their word shingles are near duplicates.
+NEAR_PERCENT = 80
+
 
 def _beside_row(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` beside the whole row, so that no column of the row can clash with a new one."""
@@ -37,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Rows that share an id are one document: they stay or go together.
     """
-    copies = near_texts.near_texts(docs).where("NOT kept").select("doc_id").distinct()
+    copies = near_texts.near_texts(docs, NEAR_PERCENT).where("NOT kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

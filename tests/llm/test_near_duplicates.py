@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from bagdelta.llm.components import connected_components
 from bagdelta.llm.near_texts import near_texts
@@ -34,7 +35,8 @@ def test_components_of_a_path_and_a_star(spark):
     assert {r["node"]: r["component"] for r in out} == {i: 10 for i in range(10, 31)} | {i: 5 for i in [5, *range(40, 60)]}
 
 
-def test_near_texts_match_all_pairs(spark):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_texts_match_all_pairs(spark, percent):
     rng = random.Random(4)
     words = [f"w{i}" for i in range(500)]
     base = [[rng.choice(words) for _ in range(120)] for _ in range(4)]
@@ -48,9 +50,9 @@ def test_near_texts_match_all_pairs(spark):
     held = {i: shingles(t) for i, t in rows}
     linked = [
         (a, b) for a in held for b in held
-        if a < b and held[a] and 100 * len(held[a] & held[b]) >= 85 * len(held[a] | held[b])
+        if a < b and held[a] and 100 * len(held[a] & held[b]) >= percent * len(held[a] | held[b])
     ]
-    out = near_texts(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)).collect()
+    out = near_texts(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4), percent).collect()
     group = groups(held, linked)
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in out} == {
         i: (len(held[i]), group[i], group[i] == i) for i in held

@@ -18,3 +18,11 @@ def test_stages_on_odd_documents(spark, tmp_path):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "score"], name
     assert {r["doc_id"] for r in docs.collect()} == {1, 4, None}
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 3
+
+
+def test_near_duplicates_from_four_fifths_on(spark):
+    words = [f"word{i}" for i in range(104)]
+    # Of 100 shingles each, the first two share 90 (82% of all) and the first and last 85 (74%).
+    texts = [words, [*words[:94], *(f"new{i}" for i in range(10))], [*words[:89], *(f"other{i}" for i in range(15))]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 2}
