@@ -4,6 +4,9 @@
 2. Every window of 100 bytes has an anchor, the 32-byte gram in it with the least hash.
    Equal windows have equal anchors, so only windows whose anchor occurs twice can repeat.
    Each slice names its anchors once, and hashed shards find those that several slices have.
+   A frequent phrase with varying text around it would send all its contexts to one shard.
+   The windows of such anchors are named by their whole text instead, which spreads them
+   over all shards and leaves one of each per slice.
 3. The text around repeated anchors is sent to the anchor's shard, after each slice has
    settled its own equal contexts, so a passage that is everywhere reaches its shard once
    per slice. Shards sort all windows by induced suffix sorting and find those that repeat.
@@ -31,7 +34,7 @@ WINDOW = 100
 GRAM = 32
 # Text per shard, on average.
 SHARD_BYTES = 16 << 20
-# Contexts that are sorted together.
+# Contexts that are sorted together. Anchors with more are split into their windows.
 GROUP = 20_000
 _FIRST = -(2**63)
 
@@ -74,6 +77,7 @@ class Slice:
         self.ids = np.frombuffer(row["ids"], dtype="<i8")
         self.ends = np.frombuffer(row["ends"], dtype="<i8")
         self.text = zstandard.ZstdDecompressor().decompress(row["text"], max_output_size=max(1, row["n_bytes"]))
+        self._prefix = self._inverse = None
         if anchors:
             self._find_anchors()
 
@@ -111,6 +115,46 @@ class Slice:
         self.at = place[new]
         self.gram = gram[self.at]
 
+    def _texts(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A hash of the text from each ``first`` to its ``end``."""
+        if self._prefix is None:
+            power, self._inverse = powers_to(len(self.text) + 1)
+            raw = np.frombuffer(self.text, dtype=np.uint8)
+            self._prefix = np.zeros(len(raw) + 1, dtype=np.uint64)
+            np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * power[:-1], out=self._prefix[1:])
+        return mix((self._prefix[end] - self._prefix[first]) * self._inverse[first])
+
+    def _contexts(self, some: np.ndarray) -> np.ndarray:
+        """A hash of the context of each of ``some`` anchors: its text, and where the anchor is in it."""
+        first, end = self.first[some], self.last[some] + WINDOW
+        whole = self._texts(first, end)
+        return mix(whole + ((end - first) * 256 + self.at[some] - first).astype(np.uint64)) ^ self.gram[some]
+
+    def tally(self) -> tuple[np.ndarray, np.ndarray]:
+        """The different anchors, and how many different contexts each has."""
+        grams, kind, count = np.unique(self.gram, return_inverse=True, return_counts=True)
+        some = np.flatnonzero(count[kind] > 1)
+        if len(some):
+            _, kept = np.unique(self._contexts(some), return_index=True)
+            count = np.where(count > 1, np.bincount(kind[some[kept]], minlength=len(count)), 1)
+        return grams, count
+
+    def split(self, frequent: np.ndarray) -> np.ndarray:
+        """Make each window of ``frequent`` anchors an anchor of its own, named by its text; returns the new names."""
+        many = np.isin(self.gram, frequent)
+        size = (self.last - self.first + 1)[many]
+        start = np.repeat(self.first[many] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        if not len(start):
+            return np.zeros(0, dtype=np.uint64)
+        gram = self._texts(start, start + WINDOW)
+        first = np.concatenate([self.first[~many], start])
+        order = np.argsort(first, kind="stable")
+        self.first = first[order]
+        self.last = np.concatenate([self.last[~many], start])[order]
+        self.at = np.concatenate([self.at[~many], start])[order]
+        self.gram = np.concatenate([self.gram[~many], gram])[order]
+        return np.unique(gram)
+
     def contexts(self, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Anchors to send to their shards, and anchors whose windows all repeat within the slice.
 
@@ -121,14 +165,7 @@ class Slice:
         _, kind, count = np.unique(self.gram, return_inverse=True, return_counts=True)
         shared = np.isin(self.gram, elsewhere)
         some = np.flatnonzero(shared | (count[kind] > 1))
-        power, inverse = powers_to(len(self.text) + 1)
-        raw = np.frombuffer(self.text, dtype=np.uint8)
-        prefix = np.zeros(len(raw) + 1, dtype=np.uint64)
-        np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * power[:-1], out=prefix[1:])
-        first, end = self.first[some], self.last[some] + WINDOW
-        whole = mix((prefix[end] - prefix[first]) * inverse[first])
-        whole = mix(whole + ((end - first) * 256 + self.at[some] - first).astype(np.uint64)) ^ self.gram[some]
-        _, kept = np.unique(whole, return_index=True)
+        _, kept = np.unique(self._contexts(some), return_index=True)
         settled = np.ones(len(some), dtype=bool)
         settled[kept] = False
         left = np.bincount(kind[some[kept]], minlength=len(count))
@@ -136,34 +173,73 @@ class Slice:
         return kept[shared[kept] | (left[kind[kept]] > 1)], some[settled]
 
 
-def _shared_anchors(packed: DataFrame, shards: int) -> DataFrame:
-    """``slice, grams``: for each slice, anchors that another slice has too."""
+def _shared_anchors(packed: DataFrame, shards: int, group: int, frequent: np.ndarray | None = None) -> DataFrame:
+    """``slice, grams, frequent``: for each slice, anchors that another slice has too.
+
+    ``frequent`` names, once each, the anchors with more than ``group`` different contexts in
+    all. If they are given, only the windows that they are split into are looked at.
+    """
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 part = Slice(batch.slice(row, 1).to_pylist()[0])
-                grams = np.unique(part.gram)
+                if frequent is None:
+                    grams, count = part.tally()
+                else:
+                    grams = part.split(frequent)
+                    count = np.ones(len(grams), dtype=np.int64)
                 shard = (grams % np.uint64(shards)).astype(np.int64)
                 order = np.argsort(shard, kind="stable")
                 found, begins = np.unique(shard[order], return_index=True)
                 if len(found):
+                    held = [(grams[rows], count[rows]) for rows in np.split(order, begins[1:])]
                     yield pa.RecordBatch.from_pydict({
                         "shard": pa.array(found, type=pa.int64()), "slice": pa.array([part.number] * len(found), type=pa.int64()),
-                        "grams": [g.tobytes() for g in np.split(grams[order], begins[1:])],
+                        "grams": [g.tobytes() for g, _ in held],
+                        "more": [np.stack([g[n > 1], n[n > 1].astype(np.uint64) - np.uint64(1)], axis=1).tobytes() for g, n in held],
                     })
 
     def meet(table: pa.Table) -> pa.Table:
         held = [np.frombuffer(g, dtype=np.uint64) for g in table.column("grams").to_pylist()]
-        every = np.sort(np.concatenate(held))
-        twice = np.unique(every[1:][every[1:] == every[:-1]])
+        more = np.frombuffer(b"".join(table.column("more").to_pylist()), dtype=np.uint64).reshape(-1, 2)
+        every, count = np.unique(np.concatenate(held), return_counts=True)
+        twice = every[count > 1]
+        np.add.at(count, np.searchsorted(every, more[:, 0]), more[:, 1].astype(np.int64))
+        often = every[count > group] if frequent is None else every[:0]
         return pa.table({
             "slice": table.column("slice"),
             "grams": pa.array([g[np.isin(g, twice)].tobytes() for g in held], type=pa.binary()),
+            "frequent": pa.array([often.tobytes(), *[b""] * (len(held) - 1)], type=pa.binary()),
         })
 
-    named = packed.mapInArrow(name, "shard bigint, slice bigint, grams binary")
-    return named.groupBy("shard").applyInArrow(meet, "slice bigint, grams binary")
+    named = packed.mapInArrow(name, "shard bigint, slice bigint, grams binary, more binary")
+    return named.groupBy("shard").applyInArrow(meet, "slice bigint, grams binary, frequent binary")
+
+
+def _send_contexts(packed: DataFrame, shards: int, group: int = GROUP) -> DataFrame:
+    """``shard, slice, contexts, places``: what each slice sends to the shards, or has settled itself."""
+    shared = stage(_shared_anchors(packed, shards, group), "shared_anchors")
+    # Each stands for more than ``group`` contexts, so they are few.
+    often = shared.where(F.octet_length("frequent") > 0).select("frequent").collect()
+    frequent = np.frombuffer(b"".join(bytes(r["frequent"]) for r in often), dtype=np.uint64)
+    if len(frequent):
+        shared = shared.unionByName(_shared_anchors(packed, shards, group, frequent))
+    shared = shared.groupBy("slice").agg(F.collect_list("grams").alias("grams"))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                own = batch.slice(row, 1).to_pylist()[0]
+                part = Slice(own)
+                part.split(frequent)
+                out = _send(part, np.frombuffer(b"".join(own["grams"] or []), dtype=np.uint64), shards)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(out["shard"], type=pa.int64()), pa.array(out["slice"], type=pa.int64()),
+                    pa.array(out["contexts"], type=pa.binary()), pa.array(out["places"], type=pa.binary()),
+                ], names=["shard", "slice", "contexts", "places"])
+
+    return packed.join(shared, "slice", "left").mapInArrow(send, "shard bigint, slice bigint, contexts binary, places binary")
 
 
 def _send(part: Slice, elsewhere: np.ndarray, shards: int) -> dict[str, list]:
@@ -238,31 +314,20 @@ def _cut(part: Slice, starts: np.ndarray, whole_characters: bool) -> dict[str, l
     return out
 
 
-def without_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, whole_characters: bool = False, group: int = GROUP) -> DataFrame:
     """``docs`` (``doc_id, text`` and others) with ``n_bytes, kept, spans`` in place of ``text``
     and of columns called so.
 
     ``kept`` has the bytes that remain, ``spans`` the removed ranges. With
     ``whole_characters`` a character goes only if all of its bytes do, so ``kept`` is
     still text. NULL texts are read as empty. A NULL id counts as the smallest. Rows that share an id are ordered by where
-    they were read. Texts under 100 bytes stay whole.
+    they were read. Texts under 100 bytes stay whole. Phrases with more than ``group``
+    different surroundings are spread over tasks.
     """
     docs = docs.drop("n_bytes", "kept", "spans")
     packed = stage(_pack(docs), "text_slices")
     shards = max(1, (packed.agg(F.sum("n_bytes")).first()[0] or 0) // SHARD_BYTES)
-    shared = _shared_anchors(packed.drop("rest"), shards).groupBy("slice").agg(F.collect_list("grams").alias("grams"))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                own = batch.slice(row, 1).to_pylist()[0]
-                out = _send(Slice(own), np.frombuffer(b"".join(own["grams"] or []), dtype=np.uint64), shards)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(out["shard"], type=pa.int64()), pa.array(out["slice"], type=pa.int64()),
-                    pa.array(out["contexts"], type=pa.binary()), pa.array(out["places"], type=pa.binary()),
-                ], names=["shard", "slice", "contexts", "places"])
-
-    sent = packed.drop("rest").join(shared, "slice", "left").mapInArrow(send, "shard bigint, slice bigint, contexts binary, places binary")
+    sent = _send_contexts(packed.drop("rest"), shards, group)
     starts = sent.repartition(shards, "shard").mapInArrow(_sort_shards, "slice bigint, starts binary")
     starts = stage(starts, "repeated_windows").groupBy("slice").agg(F.collect_list("starts").alias("starts"))
 

@@ -6,7 +6,7 @@ import numpy as np
 from helpers import bag
 
 from bagdelta.llm.induced_sort import Context, SuffixQueue, later_windows
-from bagdelta.llm.repeats import without_repeats
+from bagdelta.llm.repeats import _pack, _send_contexts, without_repeats
 
 SCHEMA = "doc_id bigint, text string, kept int"
 
@@ -45,6 +45,20 @@ def test_whole_characters_leave_valid_text(spark):
     assert all(bytes(r["kept"]).decode() is not None for r in out.collect())
 
 
+def test_a_frequent_phrase_with_varying_text_around_it_is_spread(spark):
+    rng = random.Random(6)
+    fresh = lambda size: "".join(rng.choices("abcdefgh", k=size))
+    phrases = [fresh(60), fresh(130)]
+    rows = [(i, fresh(150) + phrases[i % 2] + fresh(rng.choice([0, 150])), 1) for i in range(80)]
+    rows += [(80 + i, rows[i][1][60:300], 1) for i in range(10)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    assert {r["doc_id"]: bytes(r["kept"]) for r in without_repeats(docs, group=10).collect()} == expected(rows)
+
+    sent = _send_contexts(_pack(docs.select("doc_id", "text")).drop("rest").localCheckpoint(), 4, group=10)
+    places = [np.frombuffer(r["places"], dtype="<i8").reshape(-1, 5) for r in sent.where("contexts IS NOT NULL").collect()]
+    assert np.unique(np.concatenate(places)[:, 0], return_counts=True)[1].max() <= 10
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
