@@ -31,9 +31,19 @@ SAMPLE_CHARS = 50_000
 # Log odds that opening a node must win, in characters of undecided text.
 OPENING_COST = 5.0
 
+
+def _closed(tag: str, start: str = "", inside: str = "(?!)") -> str:
+    """Pattern of an element up to its own end tag, with no other of its kind in it but ``inside``."""
+    return rf"<{tag}(?=[\s/>])[^>]*+{start}>(?:[^<]++|<(?!/?{tag}[\s/>])|{inside})*+</{tag}[^>]*+>"
+
+
+_SVG = _closed("svg", "(?<!/)")
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|textarea|iframe|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"|{_closed('button')}|{_closed('select')}|{_closed('svg', '(?<!/)', rf'<svg[^>]*+(?<=/)>|{_SVG}')}"
+    # Without an end tag, or closed in itself, only the tag goes.
+    r"|</?(?:button|select|svg)(?=[\s/>])[^>]*+>"
     r"|<(/?)([a-z][\w:-]*)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[a-z/!?][^>]*>",
     re.S | re.I,

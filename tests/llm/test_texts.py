@@ -123,6 +123,15 @@ def test_main_text_of_pages():
     assert main_text.main_texts([PAGE.format(77), ""], model) == [wanted, ""]
 
 
+@pytest.mark.parametrize("markup", [
+    '<svg class="i"/>', "<svg-icon>", "<button-group>", "<button>", "<select name=a>", "<svg>", "<button>gone</button>",
+    "<svg><svg/><svg><text>gone</text></svg><text>gone</text></svg>", "<SELECT><option>gone</SELECT>", "<script>gone</script>",
+])
+def test_skipped_elements_leave_the_text_after_them(markup):
+    page = f"<p>One {markup}two</p><p>three</p><button>gone</button><select>gone</select><svg>gone</svg><p>four</p>"
+    assert "".join(text for _, _, text in main_text.parse(page)[1]) == "One twothreefour"
+
+
 @pytest.mark.parametrize("url,host,path,rule", [
     ("http://A.Example.COM/en/1?q=/de/", "a.example.com", "/en/1", "example.com/en/"),
     ("https://x.www.example.com/en/", "x.www.example.com", "/en/", "www.example.com/en/"),
