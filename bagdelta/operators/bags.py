@@ -24,12 +24,14 @@ def repeat_rows(
     times: str,
     chunk: int = SURPLUS_CHUNK,
     partitions: int | None = None,
+    number: str | None = None,
 ) -> DataFrame:
     """Each row of ``df`` repeated ``df[times]`` times, without the ``times`` column.
 
     A row with a large count is first cut into chunks of at most ``chunk``
     copies, and the chunks are hash-spread over ``partitions`` tasks before
     the copies are generated, so no task writes a hot row's copies alone.
+    ``number`` names a column for each copy's number, from 0.
     """
     spark = df.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -41,7 +43,8 @@ def repeat_rows(
     )
     spread = chunks.repartition(partitions, *cols, "__c")
     size = F.least(F.lit(chunk).cast("long"), F.col("__s") - F.col("__c") * F.lit(chunk))
-    return spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("__i")).drop("__i")
+    copies = spread.select(*cols, "__c", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("__i"))
+    return copies.select(*cols, *([(F.col("__c") * chunk + F.col("__i") - 1).alias(number)] if number else []))
 
 
 def surplus_rows(

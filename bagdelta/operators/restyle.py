@@ -26,8 +26,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bagdelta.functions.keys import blanks_for
+from bagdelta.operators.lookup import add_key_facts
 from bagdelta.operators.tally import tally
-
+from bagdelta.sources.catalog import stage
 
 # Text made only of ASCII characters, which NFC leaves unchanged.
 _ASCII_ONLY = r"^[\x00-\x7F]*$"
@@ -99,3 +101,52 @@ def key_spellings(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
         )
         .where(F.col("spellings") > 1)
     )
+
+
+def conform_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``new`` with restyled keys written as in ``old``, and ``match``.
+
+    Keys are alike if equal once text is folded and NULL is read as the column's blank. A key of ``new`` is
+    ``exact`` if ``old`` holds it as it is, ``restyled`` if one key of ``old`` is alike (that key is then
+    written), ``ambiguous`` if several are, else ``new``. Only distinct keys are folded and matched.
+    """
+    keys = list(keys)
+    blanks = blanks_for(old, keys)
+    counted = stage(tally(old, new, keys), "conforming_keys")
+    folded = [f"__f_{k}" for k in keys]
+
+    def alike(df: DataFrame) -> DataFrame:
+        named = _folded(df, keys, "__f_")
+        return df.select("*", *[F.coalesce(c, blanks[k]).alias(f) for c, k, f in zip(named, keys, folded, strict=True)])
+
+    index = alike(counted.where("oc > 0")).groupBy(*folded).agg(
+        F.count(F.lit(1)).alias("__alike"), F.first(F.struct(*keys)).alias("__as")
+    )
+    match = F.when(F.col("__alike") == 1, "restyled").when(F.col("__alike") > 1, "ambiguous").otherwise("new")
+    unknown = alike(counted.where("nc > 0 AND oc = 0")).join(index, folded, "left").select(
+        *keys, "nc", match.alias("match"), F.when(F.col("__alike") == 1, F.col("__as")).alias("__as")
+    )
+    exact = counted.where("nc > 0 AND oc > 0").select(*keys, "nc", F.lit("exact").alias("match"))
+    facts = unknown.unionByName(exact, allowMissingColumns=True)
+    written = {k: F.when(F.col("match") == "restyled", F.col(f"__as.{k}")).otherwise(F.col(k)).alias(k) for k in keys}
+    return add_key_facts(new, facts, keys, "nc").select(*[written.get(c, F.col(c)) for c in new.columns], "match")
+
+
+def balance_differences(old: DataFrame, new: DataFrame, account: str, amount: str) -> DataFrame:
+    """Accounts whose entries or total differ, however their code is written.
+
+    ``account, old_entries, new_entries, old_cents, new_cents``. Rows equal in every column are one
+    entry. Entries are summed per code as written, so only distinct codes are folded.
+    """
+    once = tally(old, new, old.columns)
+    total = lambda side: F.sum(F.when(F.col(side) > 0, F.col(amount).cast("decimal(38,0)")))
+    per_code = once.groupBy(account).agg(
+        F.count_if(F.col("oc") > 0).alias("old_entries"), F.count_if(F.col("nc") > 0).alias("new_entries"),
+        total("oc").alias("old_cents"), total("nc").alias("new_cents"),
+    )
+    figures = ["old_entries", "new_entries", "old_cents", "new_cents"]
+    folded = F.coalesce(fold_key_text(F.col(account)), F.lit("")).alias("account")
+    per_account = per_code.select(folded, *figures).groupBy("account").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint" if "entries" in c else "decimal(38,0)").alias(c) for c in figures]
+    )
+    return per_account.where("old_entries <> new_entries OR old_cents <> new_cents")

@@ -82,6 +82,19 @@ def coded_key_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return restyle.key_spellings(*_pair(spark, folder), KEYS)
 
 
+def conform_coded_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The text-keyed replacement with restyled keys written as in the original."""
+    columns = [f.name for f in SCHEMAS["original_coded"].fields]
+    old, _ = _pair(spark, folder)
+    return restyle.conform_keys(old, read_pair(spark, folder, "coded", columns)[1], KEYS)
+
+
+def account_balance_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose number of entries or total changed with the reload."""
+    columns = [f.name for f in SCHEMAS["original_coded"].fields]
+    return restyle.balance_differences(*read_pair(spark, folder, "coded", columns), "acct_code", "amount_cents")
+
+
 def coded_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Text keys of each load holding a NULL or more than one row."""
     old, new = _pair(spark, folder)

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bagdelta.operators import bags, series
-from bagdelta.sources.tables import PAIR_KEYS, read_table
+from bagdelta.operators import bags, history, series
+from bagdelta.sources.tables import PAIR_KEYS, read_pair, read_table
 
 KEYS = PAIR_KEYS
 _COLUMNS = ["snapshot_no", "id1", "id2"]
@@ -50,6 +50,21 @@ def series_max_state(spark: SparkSession, folder: str) -> DataFrame:
     return series.replay_max_state(_series(spark, folder), KEYS)
 
 
+def series_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All loads as one table of runs with equal counts, from which each load's counts can be rebuilt."""
+    return history.version_history(_series(spark, folder), KEYS)
+
+
+def series_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Surplus counts that rows arriving after the report have changed, as reported and as they are."""
+    return history.late_corrections(read_table(spark, folder, "snapshot_series", [*_COLUMNS, "loaded_at"]), KEYS)
+
+
+def returning_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """New keys of the replacement, with the last weekly load that held them and its rows."""
+    return history.last_seen(*read_pair(spark, folder), _series(spark, folder), KEYS)
+
+
 FEED_TABLES = ("original_data", "replacement_data", "original_coded", "replacement_coded", "snapshot_series")
 
 
