@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bagdelta.operators import bags, restyle, summary
 from bagdelta.operators.compare import changed_counts, lost_keys, new_keys, surplus_counts
-from bagdelta.plans.upkeep import init_table, sync_into
+from bagdelta.plans.upkeep import init_buckets, sync_into
 from bagdelta.sources.tables import CODED_KEYS, SCHEMAS, read_pair
 
 KEYS = CODED_KEYS
@@ -123,5 +123,5 @@ def sync_coded_to_replacement(spark: SparkSession, folder: str) -> DataFrame:
     """
     cols = [f.name for f in SCHEMAS["original_coded"].fields]
     old, new = read_pair(spark, folder, "coded", cols)
-    init_table(spark, "coded_synced", old.withColumn("origin", F.lit("kept")))
+    init_buckets(spark, "coded_synced", old, KEYS)
     return sync_into(spark, "coded_synced", new, KEYS, origin="origin")

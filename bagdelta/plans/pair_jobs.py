@@ -18,7 +18,7 @@ from bagdelta.operators.compare import changed_counts, new_keys, surplus_counts
 from bagdelta.operators.compare import lost_keys as lost_key_rows
 from bagdelta.operators.forms import form
 from bagdelta.plans.scenarios import count_tables, forms_agreement, run_scenario
-from bagdelta.plans.upkeep import append_missing, init_table, reopen_table, sync_into
+from bagdelta.plans.upkeep import append_missing, init_buckets, reopen_table, sync_into
 from bagdelta.sources.catalog import (
     append_rows, create_snapshot, drop_if_exists, materialize, path_digest, with_row_id,
 )
@@ -345,5 +345,5 @@ def sync_original_to_replacement(spark: SparkSession, folder: str) -> DataFrame:
     ``kept`` for original rows left in place and ``inserted`` for added rows.
     """
     old, new = _full_pair(spark, folder)
-    init_table(spark, "original_synced", old.withColumn("origin", F.lit("kept")))
+    init_buckets(spark, "original_synced", old, KEYS)
     return sync_into(spark, "original_synced", new, KEYS, origin="origin")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from bagdelta.operators.bags import repeat_rows
 from bagdelta.operators.quota import take_per_key
-from bagdelta.plans import coded_jobs, pair_jobs
-from bagdelta.plans.upkeep import append_missing, init_table, sync_into
+from bagdelta.plans import coded_jobs, pair_jobs, upkeep
+from bagdelta.plans.upkeep import append_missing, init_buckets, init_table, reopen_table, sync_into
 from helpers import bag, data_root
 
 K = ["id1", "id2"]
@@ -97,6 +97,47 @@ def test_sync_laws_and_second_run(spark):
     assert bag(second.select(*COLS)) == bag(out.select(*COLS))
 
 
+def _files(spark, table):
+    """Files of each bucket."""
+    files = spark.table(table).select(upkeep.BUCKET, "_metadata.file_path", "_metadata.file_modification_time").distinct().collect()
+    return {b: {tuple(f[1:]) for f in files if f[0] == b} for b in {f[0] for f in files}}
+
+
+def test_sync_leaves_unchanged_buckets_alone_also_after_a_stop(spark, monkeypatch):
+    rows = lambda pairs: spark.createDataFrame([(i, *k) for i, k in enumerate(pairs)], "feed_row long, id1 int, id2 int")
+    keys = [(i % 50, None if i % 3 else 1) for i in range(300)]
+    init_buckets(spark, "synced_in_place", rows(keys), K, buckets=8)
+    before = _files(spark, "synced_in_place")
+    # One key gains rows, one loses all, and one is new.
+    target = [*(k for k in keys if k != (7, None)), *[(3, 1)] * 4, *[(77, 77)] * 2]
+    point, stopped = upkeep.point_buckets, []
+
+    def stop_after_one(spark, table, folder, changed):
+        point(spark, table, folder, changed[:1])
+        stopped.extend(changed)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(upkeep, "point_buckets", stop_after_one)
+    try:
+        sync_into(spark, "synced_in_place", rows(target), K)
+    except KeyboardInterrupt:
+        pass
+    assert 1 < len(stopped) <= 3
+    monkeypatch.setattr(upkeep, "point_buckets", point)
+    out = sync_into(spark, "synced_in_place", rows(target), K)
+    assert bag(out.select(*K)) == Counter(target)
+    after = _files(spark, "synced_in_place")
+    assert {b for b in before if after.get(b) == before[b]} == set(before) - set(stopped)
+    assert sync_into(spark, "synced_in_place", rows([]), K).count() == 0
+
+
+def test_a_changed_original_is_noticed(spark):
+    rows = lambda n: spark.createDataFrame([(n, 1, None, False)], "feed_row long, id1 int, id2 int, appended boolean")
+    reopen_table(spark, "upkeep_reopened", rows(1), "appended")
+    assert reopen_table(spark, "upkeep_reopened", rows(1), "appended").first()["feed_row"] == 1
+    assert reopen_table(spark, "upkeep_reopened", rows(2), "appended").first()["feed_row"] == 2
+
+
 def test_init_table_replaces_an_earlier_table(spark):
     df = spark.createDataFrame([(1, 1)], "id1 int, id2 int")
     init_table(spark, "scratch_upkeep", df)
