@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bagdelta.functions.keys import check_keys
+from bagdelta.operators.running import running_sums
 from bagdelta.operators.series import load_counts
+from bagdelta.operators.tally import tally
+from bagdelta.sources.catalog import stage
 
 
 def version_history(series: DataFrame, keys: Sequence[str], load: str = "snapshot_no") -> DataFrame:
@@ -122,3 +125,19 @@ def last_seen(old: DataFrame, new: DataFrame, series: DataFrame, keys: Sequence[
     return per_key.where("nc > 0 AND oc = 0").select(
         *keys, "nc", F.col(f"__last.{load}").alias("last_snapshot"), F.coalesce("__last.cnt", F.lit(0)).alias("last_rows")
     )
+
+
+def differing_since(old: DataFrame, new: DataFrame, keys: Sequence[str], arrived: str = "loaded_at", count: str | None = None) -> DataFrame:
+    """``keys..., oc, nc, differs_since`` of every key whose counts differ once all rows have arrived.
+
+    ``differs_since`` is the moment from which on the counts were never equal again: the last one before which they
+    were. ``count`` names a row-count column when both sides are already counted. Differences are
+    summed up within each minute, then over the minutes, so a hot key is spread over tasks.
+    """
+    keys = check_keys(old, keys)
+    events = tally(old, new, [*keys, arrived], old_count=count, new_count=count).withColumn("__d", F.col("nc") - F.col("oc"))
+    so_far = running_sums(stage(events, "arrivals"), keys, F.date_trunc("minute", arrived), [arrived], {"__before": "__d"})
+    return so_far.groupBy(*keys).agg(
+        F.sum("oc").alias("oc"), F.sum("nc").alias("nc"),
+        F.max(F.when(F.coalesce("__before", F.lit(0)) == 0, F.col(arrived))).alias("differs_since"),
+    ).where("oc <> nc")

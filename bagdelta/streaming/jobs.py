@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bagdelta.operators import series
+from bagdelta.operators import history, series
 from bagdelta.operators.compare import select_changed, select_new, select_surplus
 from bagdelta.operators.tally import tally
 from bagdelta.sources.catalog import job_dir
@@ -59,3 +59,17 @@ def stream_series_surplus(spark: SparkSession, folder: str) -> DataFrame:
     run_counts(spark, folder, "snapshot_series.parquet", SCHEMAS["snapshot_series"], columns, state)
     counted = current_counts(spark, state, columns)
     return series.surplus_per_load(series.load_pairs(counted, KEYS, count="cnt"), KEYS)
+
+
+def live_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys whose counts differ between two tables that both keep receiving rows, and since when.
+
+    Rows are counted per key and moment, so neither the batches nor which stream runs ahead matters.
+    """
+    columns = [*KEYS, "loaded_at"]
+    counted = []
+    for table in ("original_data", "replacement_data"):
+        state = job_dir(spark, f"live_reconciliation_{table}", table_path(folder, table))
+        run_counts(spark, folder, f"{table}.parquet", SCHEMAS[table], columns, state)
+        counted.append(current_counts(spark, state, columns))
+    return history.differing_since(*counted, KEYS, count="cnt")

@@ -1,14 +1,18 @@
-"""Keep comparisons current while replacement rows arrive as a stream.
+"""Keep comparisons current while rows arrive as a stream.
 
 The stream is a Structured Streaming file source over a table, be it one file or
-a folder of part files. Each micro-batch is counted on its own, and
-``foreachBatch`` writes its counts to a folder named after the batch id. So a
-batch replayed after a failure overwrites its own output instead of adding to
-it, the stream's checkpoint makes a restart resume after the last committed
-batch, and no key stays in memory between batches.
-
-A key's current count is the sum over the batches. The comparison itself is the
-ordinary tally of the fixed original against those counts, so the final result
+a folder of part files. ``foreachBatch`` counts each micro-batch on its own. The
+stream's checkpoint makes a restart resume after the last committed batch, and no
+key stays in memory between batches.
+
+Counts are kept in a fixed number of folders, whatever the number of batches: the last batches have one
+each, in turn, and before the first of these folders is used again, their counts are merged with those of all
+earlier batches. Merged counts go to one of two folders in turn, so the last complete ones are never
+touched. Every folder says which batch it goes up to, and a reader
+takes the newest merged counts and the batches after them. A stop at any moment therefore neither loses nor
+double-counts a row, and a batch replayed after a failure replaces its own counts.
+
+The comparison itself is the ordinary tally of the current counts, so the final result
 equals the batch answer whatever the batch boundaries were.
 """
 
@@ -16,15 +20,46 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _count_schema(schema: T.StructType, columns: Sequence[str]) -> T.StructType:
-    by_name = {f.name: f for f in schema.fields}
-    return T.StructType([by_name[c] for c in columns] + [T.StructField("cnt", T.LongType())])
+# Batches that have a folder of their own before they are merged.
+RECENT = 20
+MERGED = ("merged_a", "merged_b")
+
+
+def _written(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` was finished."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def _write(counts: DataFrame, columns: Sequence[str], up_to: int, folder: str) -> None:
+    """Replace ``folder`` by ``counts``. A row that counts nothing says which batch they go up to."""
+    mark = counts.sparkSession.range(1).select(
+        *[F.lit(None).cast(counts.schema[c].dataType).alias(c) for c in columns], F.lit(0).cast("long").alias("cnt")
+    )
+    counts.unionByName(mark).withColumn("up_to", F.lit(up_to).cast("long")).write.mode("overwrite").parquet(folder)
+
+
+def _saved(spark: SparkSession, counts_dir: str) -> tuple[DataFrame | None, str | None, int]:
+    """Saved counts that are to be summed, the folder of the newest merged ones, and the batch that those go up to."""
+    newest, last = None, -1
+    for name in MERGED:
+        folder = os.path.join(counts_dir, name)
+        if _written(spark, folder):
+            up_to = spark.read.parquet(folder).agg(F.max("up_to")).first()[0]
+            if up_to > last:
+                newest, last = folder, up_to
+    recent = [f for i in range(RECENT) if _written(spark, f := os.path.join(counts_dir, f"recent_{i}"))]
+    parts = [spark.read.parquet(newest)] if newest else []
+    if recent:
+        parts.append(spark.read.parquet(*recent).where(F.col("up_to") > last))
+    return (reduce(DataFrame.unionByName, parts) if parts else None), newest, last
 
 
 def run_counts(
@@ -38,22 +73,22 @@ def run_counts(
 ) -> None:
     """Count stream rows per ``columns`` and process everything that has arrived.
 
-    Progress lives in ``state_dir/progress`` and per-batch totals in
-    ``state_dir/counts``. ``file_glob`` names the table in ``source_dir``. Calling this again later resumes where the last
+    Progress lives in ``state_dir/progress`` and the counts in ``state_dir/counts``. ``file_glob``
+    names the table in ``source_dir``. Calling this again later resumes where the last
     call stopped and counts only files that arrived since.
     """
     columns = list(columns)
     counts_dir = os.path.join(state_dir, "counts")
-    empty = spark.createDataFrame([], _count_schema(schema, columns))
-    empty.write.mode("overwrite").parquet(os.path.join(counts_dir, "batch_id=-1"))
 
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
     # As a pattern, the path may be a single file, which a stream refuses by its plain name.
     rows = reader.parquet(f"{source_dir}/{{{file_glob}}}").select(*columns)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % RECENT == 0:
+            merge_batches(spark, counts_dir, columns, batch_id - 1)
         counts = batch.groupBy(*columns).agg(F.count(F.lit(1)).alias("cnt"))
-        counts.write.mode("overwrite").parquet(os.path.join(counts_dir, f"batch_id={batch_id}"))
+        _write(counts, columns, batch_id, os.path.join(counts_dir, f"recent_{batch_id % RECENT}"))
 
     query = (
         rows.writeStream
@@ -67,7 +102,18 @@ def run_counts(
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
+def merge_batches(spark: SparkSession, counts_dir: str, columns: Sequence[str], up_to: int) -> None:
+    """Merge the counts of all batches to ``up_to``, unless an earlier try has done so."""
+    saved, newest, last = _saved(spark, counts_dir)
+    if last < up_to:
+        merged = saved.where(F.col("up_to") <= up_to).groupBy(*columns).agg(F.sum("cnt").alias("cnt")).where("cnt > 0")
+        name = MERGED[1] if newest == os.path.join(counts_dir, MERGED[0]) else MERGED[0]
+        _write(merged, columns, up_to, os.path.join(counts_dir, name))
+
+
 def current_counts(spark: SparkSession, state_dir: str, columns: Sequence[str]) -> DataFrame:
     """The count per ``columns`` of all rows that the stream has seen: ``columns..., cnt``."""
-    written = spark.read.parquet(os.path.join(state_dir, "counts"))
-    return written.groupBy(*columns).agg(F.sum("cnt").alias("cnt"))
+    saved, _, _ = _saved(spark, os.path.join(state_dir, "counts"))
+    if saved is None:
+        raise ValueError(f"no stream has kept counts in {state_dir}")
+    return saved.groupBy(*columns).agg(F.sum("cnt").alias("cnt")).where("cnt > 0")

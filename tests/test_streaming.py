@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from bagdelta.operators.tally import tally
 from bagdelta.plans import pair_jobs, series_jobs
 from bagdelta.sources.tables import SCHEMAS
 from bagdelta.streaming import jobs as stream_jobs
+from bagdelta.streaming import running
 from bagdelta.streaming.running import current_counts, run_counts
 from helpers import bag, data_root
 
@@ -69,6 +71,38 @@ def test_stream_resumes_and_matches_the_batch_answer(spark):
     assert bag(streamed) == bag(surplus_counts(old, new, K))
 
 
+def test_merging_old_batches_loses_nothing_also_after_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(running, "RECENT", 3)
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    os.makedirs(landing)
+    schema = SCHEMAS["snapshot_series"]
+    expected, write, stops = Counter(), running._write, []
+
+    def stop_sometimes(counts, columns, up_to, folder):
+        # Each merge is stopped once before it begins, and the batch after it once when its counts are written.
+        if (up_to, folder) not in stops and ("merged" in folder or up_to % 3 == 0):
+            stops.append((up_to, folder))
+            if "recent" in folder:
+                write(counts, columns, up_to, folder)
+            raise RuntimeError("stopped for the test")
+        write(counts, columns, up_to, folder)
+
+    monkeypatch.setattr(running, "_write", stop_sometimes)
+    for i in range(10):
+        rows = [(i, 1, i % 4, None, None), (i, 1, 5, 5, None)]
+        expected.update((r[2], r[3]) for r in rows)
+        _single_file(spark.createDataFrame(rows, schema), os.path.join(landing, f"series-{i}.parquet"))
+        for _ in range(3):
+            try:
+                run_counts(spark, landing, "series-*", schema, K, state)
+                break
+            except Exception as stop:
+                assert "stopped for the test" in str(stop)
+        assert bag(current_counts(spark, state, K)) == Counter([(*k, n) for k, n in expected.items()])
+    assert len([f for _, f in stops if "merged" in f]) == 3
+    assert len(os.listdir(os.path.join(state, "counts"))) == 5
+
+
 def test_series_stream_counts_late_rows_toward_their_own_load(spark):
     scratch = tempfile.mkdtemp(prefix="series-stream-", dir="/tmp")
     landing = os.path.join(scratch, "landing")
