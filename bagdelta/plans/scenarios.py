@@ -81,6 +81,33 @@ def run_scenario(
     return reduce(DataFrame.unionByName, parts)
 
 
+def run_scenarios(regimes: Sequence[tuple[DataFrame, DataFrame]], keys: Sequence[str]) -> DataFrame:
+    """All nine scenarios: ``scenario, query_no, keys..., nc``.
+
+    ``regimes`` has counted loads (``keys..., oc`` and ``keys..., nc``) of the three kinds of data, in the
+    order of scenarios 1 to 3: clean, with NULLs, and with rows lost. Each kind also serves the scenarios three and six on.
+    Its keys are tallied once, and one scan of the saved tally gives the rows of all its queries but ``NOT IN``.
+    """
+    keys = list(keys)
+    parts = []
+    for first, (old, new) in enumerate(regimes, start=1):
+        tallied = VariantTally(old, new, keys, old_count="oc", new_count="nc").staged()
+        raw, cells = tallied.raw(), {}
+        for scenario in (first, first + 3, first + 6):
+            for number, name in enumerate(scenario_forms(scenario), start=1):
+                meaning, via, nulls = FORMS[name]
+                if via == "not_in":
+                    rows = as_key_count(not_in_rows(meaning, raw, keys), keys, meaning)
+                    parts.append(rows.select(F.lit(scenario).alias("scenario"), F.lit(number).alias("query_no"), *keys, "nc"))
+                else:
+                    cells[f"{scenario}{number}"] = spelling_cells(meaning, via, nulls, tallied.all_null)
+        place = F.col("name").cast("int")
+        parts.append(fused_rows(raw, keys, cells).select(
+            F.floor(place / 10).cast("int").alias("scenario"), (place % 10).alias("query_no"), *keys, "nc"
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def forms_agreement(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows on which a spelling and its comparison's default disagree.
 

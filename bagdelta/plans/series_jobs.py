@@ -8,8 +8,10 @@ largest load number present below it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bagdelta.operators import bags, history, series
+from bagdelta.operators import bags, history, overlap, series
+from bagdelta.sources.kept_counts import kept_counts
 from bagdelta.sources.tables import PAIR_KEYS, read_pair, read_table
 
 KEYS = PAIR_KEYS
@@ -65,6 +67,21 @@ def returning_keys(spark: SparkSession, folder: str) -> DataFrame:
     return history.last_seen(*read_pair(spark, folder), _series(spark, folder), KEYS)
 
 
+def load_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that every two loads share: the original, the replacement and each weekly load.
+
+    Counts per key are kept in table ``kept_key_counts``, so a later run counts only new or changed loads.
+    """
+    original, replacement = read_pair(spark, folder)
+    rows = (
+        original.select(F.lit("original").alias("load"), *KEYS)
+        .unionByName(replacement.select(F.lit("replacement").alias("load"), *KEYS))
+        .unionByName(_series(spark, folder).select(F.concat(F.lit("series_"), "snapshot_no").alias("load"), *KEYS))
+    )
+    counts, sizes = kept_counts(rows, KEYS, "load", "kept_key_counts")
+    return overlap.load_overlaps(counts, {"original": 0, "replacement": 0} | sizes, KEYS)
+
+
 FEED_TABLES = ("original_data", "replacement_data", "original_coded", "replacement_coded", "snapshot_series")
 
 

@@ -76,6 +76,12 @@ def table_location(spark: SparkSession, name: str) -> str:
     return os.path.join(warehouse, "bagdelta_tables", name.lower())
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` in whatever store it is, if it does not exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+
+
 def quoted(name: str) -> str:
     """``name`` for use in SQL; dots part catalog, schema and table."""
     return ".".join(f"`{part}`" for part in name.split("."))
