@@ -19,11 +19,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from bagdelta.llm.batches import map_texts, read
+from bagdelta.llm.cuts import strings, text_bytes
 from bagdelta.llm.files import tokenizer_file
 from bagdelta.sources.catalog import stage
 
@@ -36,55 +39,97 @@ EPOCHS = 2
 GENERATIONS = 3
 # Distinct words whose ids a worker remembers.
 WORD_CACHE = 400_000
+# Words that the tokenizer gets at once.
+ENCODED_AT_ONCE = 10_000
+
+
+def _apart() -> np.ndarray:
+    """Whether a text may be cut between bytes ``a`` and ``b``, at ``256 * a + b``.
+
+    It may be cut beside blanks and line ends, and between an ASCII letter and another ASCII character. The
+    apostrophe is no such character, as it may belong to the letters after it.
+    """
+    byte = np.arange(256)
+    blank, letter = np.isin(byte, list(b" \t\n\r")), (byte | 0x20 >= 0x61) & (byte | 0x20 <= 0x7A) & (byte < 0x80)
+    other = (byte < 0x80) & ~letter & (byte != 0x27)
+    return (blank[:, None] | blank | letter[:, None] & other | other[:, None] & letter).ravel()
 
 
 class WordEncoder:
-    """Token ids of texts by a tokenizer that drops white space.
+    """Token ids of texts by a tokenizer that lower-cases and drops white space.
 
-    Such a tokenizer never joins what blanks, tabs and line ends separate, so a
-    text's ids are those of its words in turn, and each distinct word is encoded
-    once. Other white space stays inside the words, for the tokenizer to treat.
+    Texts are cut into words where no token can span the cut, and each distinct word is encoded
+    once. Most words are letters only. Such a word gives one token that ends a word, its
+    last. So many of them are encoded as one text, by the tokenizer's model without its costly preparation of texts.
     """
 
     def __init__(self, vocabulary: bytes) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         self.tokenizer.encode_special_tokens = True
+        self.plain = Tokenizer.from_str(vocabulary.decode())
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        ])
+        size = self.tokenizer.get_vocab_size()
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.last = np.array([(self.tokenizer.id_to_token(i) or "").endswith(suffix) for i in range(size)])
+        self.apart = _apart()
         self._clear()
 
     def _clear(self) -> None:
-        self.number: dict[str, int] = {}
+        self.words = pa.array([], pa.string())
         self.ids = np.zeros(0, dtype="<u4")
         self.start = np.zeros(0, dtype=np.int64)
         self.size = np.zeros(0, dtype=np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self.number) + len(words) > WORD_CACHE:
-            self._clear()
-        coded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        size = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
+    def _encoded(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``words`` in turn, and how many each word has."""
+        letters = pc.match_substring_regex(words, "^[A-Za-zÀ-ÖØ-öø-ÿ]+$").to_numpy(zero_copy_only=False)
+        sizes, order, flat = np.zeros(len(words), dtype=np.int64), [], []
+        for at in range(0, len(words), ENCODED_AT_ONCE):
+            part = slice(at, at + ENCODED_AT_ONCE)
+            plain, rest = at + np.flatnonzero(letters[part]), at + np.flatnonzero(~letters[part])
+            ids = np.array(self.plain.encode(" ".join(pc.utf8_lower(words.take(pa.array(plain))).to_pylist()), add_special_tokens=False).ids, dtype="<u4")
+            sizes[plain] = np.diff(np.flatnonzero(self.last[ids]), prepend=-1)
+            coded = [e.ids for e in self.tokenizer.encode_batch_fast(words.take(pa.array(rest)).to_pylist(), add_special_tokens=False)]
+            sizes[rest] = [len(i) for i in coded]
+            flat += [ids, np.array([i for c in coded for i in c], dtype="<u4")]
+            order += [np.repeat(plain, sizes[plain]), np.repeat(rest, sizes[rest])]
+        if not flat:
+            return np.zeros(0, dtype="<u4"), sizes
+        return np.concatenate(flat)[np.argsort(np.concatenate(order), kind="stable")], sizes
+
+    def _learn(self, words: pa.Array) -> None:
+        ids, size = self._encoded(words)
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
         self.size = np.concatenate([self.size, size])
-        flat = np.fromiter((i for ids in coded for i in ids), dtype="<u4", count=int(size.sum()))
-        self.ids = np.concatenate([self.ids, flat])
-        first = len(self.number)
-        self.number.update(zip(words, range(first, first + len(words)), strict=True))
+        self.ids = np.concatenate([self.ids, ids])
+        self.words = pa.concat_arrays([self.words, words])
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        wanted = set().union(*split)
-        if new := [w for w in wanted if w not in self.number]:
-            if len(self.number) + len(new) > WORD_CACHE:
-                new = list(wanted)
-            self._learn(new)
-        out = []
-        for words in split:
-            at = np.fromiter(map(self.number.__getitem__, words), dtype=np.int64, count=len(words))
-            size = self.size[at]
-            ends = np.cumsum(size)
-            shift = np.repeat(self.start[at] - ends + size, size)
-            out.append(self.ids[shift + np.arange(len(shift))])
-        return out
+        data, bounds = text_bytes(pa.array(texts, pa.string()))
+        cut = np.ones(len(data) + 1, dtype=bool)
+        cut[1:-1] = self.apart[data[:-1].astype(np.uint16) * 256 + data[1:]]
+        cut[bounds] = True
+        start = np.flatnonzero(cut)
+        if not len(data):
+            return [np.zeros(0, dtype="<u4")] * len(texts)
+        found = strings(data, start).dictionary_encode()
+        wanted = found.dictionary
+        new = wanted.filter(pc.is_null(pc.index_in(wanted, self.words)))
+        if len(self.words) + len(new) > WORD_CACHE:
+            self._clear()
+            new = wanted
+        self._learn(new)
+        at = pc.index_in(wanted, self.words).to_numpy()[found.indices.to_numpy()]
+        size = self.size[at]
+        ends = np.cumsum(size)
+        shift = np.repeat(self.start[at] - ends + size, size)
+        ids = self.ids[shift + np.arange(len(shift))]
+        # A text's ids end where those of its last word do.
+        return np.split(ids, np.concatenate([[0], ends])[np.searchsorted(start, bounds[1:-1])])
 
 
 def cut_pieces(docs: DataFrame, vocabulary: bytes, text: str = "text") -> DataFrame:
