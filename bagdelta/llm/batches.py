@@ -42,8 +42,9 @@ def map_texts(
     text: str,
     make: Callable[[], Callable[[list[str]], dict[str, list]]],
     added: str,
+    keep_text: bool = False,
 ) -> DataFrame:
-    """``docs`` without ``text``, with the columns ``added`` that a function gives for each text.
+    """``docs`` without ``text`` (unless ``keep_text``), with the columns ``added`` that a function gives for each text.
 
     ``make`` runs once per task and returns the function, which takes a list of
     texts (NULL is read as empty) and returns a list per added column. A column of
@@ -52,7 +53,7 @@ def map_texts(
     """
     new = StructType.fromDDL(added)
     names = new.names
-    kept = [c for c in docs.columns if c != text and c.lower() not in names]
+    kept = [c for c in docs.columns if (keep_text or c != text) and c.lower() not in names]
     schema = StructType([*docs.select(*kept).schema, *new])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,4 +66,4 @@ def map_texts(
                 columns += [v if isinstance(v, pa.Array) else pa.array(v) for v in (out[n] for n in names)]
                 yield pa.RecordBatch.from_arrays(columns, names=kept + names)
 
-    return docs.select(*kept, text).mapInArrow(run, schema)
+    return docs.select(*kept, *([] if keep_text else [text])).mapInArrow(run, schema)
