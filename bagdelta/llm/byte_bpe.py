@@ -26,6 +26,9 @@ PART_CHARS = 100_000
 # No match of the pattern holds a space after a non-space, so a text may be cut there.
 _SAFE_CUT = re.compile(r"(?<=\S)(?= )")
 
+# Long runs of what the pattern takes for white space. Matching one takes the pattern's engine more memory than it has.
+_LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 @lru_cache(maxsize=2)
 def encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
@@ -48,8 +51,19 @@ def parts(text: str, size: int = PART_CHARS) -> list[str]:
 
 
 def encode_text(encoder: tiktoken.Encoding, text: str) -> list[int]:
-    """Token ids of ``text``; strings that look like special tokens are ordinary text."""
-    return [i for part in parts(text) for i in encoder.encode_ordinary(part)]
+    """Token ids of ``text``; strings that look like special tokens are ordinary text.
+
+    A run of white space is one match of the pattern, but for its last character if more text follows. Long runs are
+    passed to the encoder as such matches.
+    """
+    ids: list[int] = []
+    start = 0
+    for run in _LONG_BLANK.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += [i for part in parts(text[start:run.start()]) for i in encoder.encode_ordinary(part)]
+        ids += encoder._encode_single_piece(text[run.start():end])
+        start = end
+    return ids + [i for part in parts(text[start:]) for i in encoder.encode_ordinary(part)]
 
 
 def encode_and_decode(docs: DataFrame, ranks: bytes, text: str = "text", pattern: str = PATTERN) -> DataFrame:

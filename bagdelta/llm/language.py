@@ -25,7 +25,7 @@ SAMPLE_DOCS = 150
 SAMPLE_CHARS = 300
 # Texts are parsed in segments of so many characters, each from its own start.
 SEGMENT = 512
-# Letters told apart; rarer ones count as one letter that no automaton has.
+# Letters told apart; rarer ones count as one letter.
 LETTERS = 62
 UNKNOWN = "und"
 _BREAK = np.int32(-(2**31))
@@ -80,7 +80,7 @@ def _tables(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[str]
                 seen[c] = seen.get(c, 0) + 1
     known = sorted(seen, key=lambda c: (-seen[c], c))[:LETTERS]
     code = np.ones(0x110000, dtype=np.uint8)  # 1: between words
-    code[[i for i in range(0x110000) if chr(i).isalpha()]] = 2  # a letter that no automaton has
+    code[[i for i in range(0x110000) if chr(i).isalpha()]] = 2  # any rarer letter
     for number, c in enumerate(known):
         code[ord(c)] = number + 3
     tables = []
@@ -128,8 +128,10 @@ def learn(labelled: DataFrame, lang: str = "lang", text: str = "text", key: str
     return tuple(sorted((name, text[:size]) for name, text in joined.items()))
 
 
-def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], text: str = "text") -> DataFrame:
-    """Replace ``text`` by ``lang_pred`` and ``score``.
+def identify(
+    docs: DataFrame, samples: tuple[tuple[str, str], ...], text: str = "text", keep_text: bool = False
+) -> DataFrame:
+    """Replace ``text`` by ``lang_pred`` and ``score``, or add them.
 
     The score compares the winner with the second: 0.5 where both need as many
     phrases, 1 where there is no second language. NULL texts and texts without a
@@ -155,7 +157,7 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], text: str =
 
         return work
 
-    return map_texts(docs, text, make, "lang_pred string, score double")
+    return map_texts(docs, text, make, "lang_pred string, score double", keep_text)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

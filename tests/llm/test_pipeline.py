@@ -26,3 +26,8 @@ def test_near_duplicates_from_four_fifths_on(spark):
     texts = [words, [*words[:94], *(f"new{i}" for i in range(10))], [*words[:89], *(f"other{i}" for i in range(15))]]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
     assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 2}
+
+
+def test_without_known_languages_texts_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "Ein Text.", None), (2, "12 !", None), (3, None, None)], "doc_id bigint, text string, lang string")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_languages(spark, docs, "").collect()] == [1]

@@ -13,6 +13,7 @@ from bagdelta.llm import byte_bpe, edit_fingerprint, language, main_text, packin
 from bagdelta.llm.files import tokenizer_file
 
 ODD = ["", None, "a", "It's  été  \n\t don't <|endoftext|>", "word " * 50_000, "x" * 3_000, "same", "same", "  \n ", "日本語 👍🏽"]
+SPACES = ["a" + " " * 20_000 + "b", " " * 20_000, "\n" * 20_000 + " x", " \u3000" * 10_000 + "\x1c y", "a\t" + " " * 15_000 + "\n."]
 
 
 def frame(spark, texts):
@@ -28,6 +29,14 @@ def test_byte_bpe_round_trip_equals_the_tokenizer(spark):
         assert np.frombuffer(r["ids"], dtype="<u4").tolist() == plain.encode_ordinary(text)
 
 
+def test_byte_bpe_of_long_white_space():
+    encoder = byte_bpe.encoding(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    for text in SPACES:
+        assert byte_bpe.encode_text(encoder, text) == encoder.encode_ordinary(text)
+    ids = byte_bpe.encode_text(encoder, "a" + " " * 3_000_000 + "b")
+    assert encoder.decode(ids) == "a" + " " * 3_000_000 + "b"
+
+
 def test_packing_places_every_token_once(spark):
     rng = random.Random(2)
     texts = [*ODD, *(" ".join(rng.choice(["Ünder", "scores", "it's", "42"]) for _ in range(rng.randint(1, 3_000))) for _ in range(60))]
@@ -104,12 +113,23 @@ def test_toxicity_learns_terms_and_their_beginnings():
     # "grumblo" stands in for an insult.
     make = lambda bad: " ".join([*rng.choices(plain, k=40), *(["grumblo" + rng.choice(["", "s", "ing"])] if bad else [])])
     labels = [i % 4 == 0 for i in range(400)]
-    model = toxicity.fit([make(bad) for bad in labels], [int(bad) for bad in labels])
+    model = toxicity.fit([toxicity.text_terms(make(bad)) for bad in labels], [int(bad) for bad in labels])
     assert model.score(make(True) + " grumbloer") >= 0.7 > model.score(make(False))
     assert 0 <= model.score("") < 0.7
     assert toxicity.fit([], []).score("anything") < 0.7
 
 
+def test_toxicity_learns_terms_that_only_tell_together():
+    rng = random.Random(4)
+    plain = [f"word{i}" for i in range(100)]
+    # "zorb" and "quib" are made up. A text is toxic if it holds both or neither.
+    make = lambda a, b: " ".join(rng.choices(plain, k=30) + ["zorb"] * a + ["quib"] * b)
+    sides = [(i % 2, i // 2 % 2) for i in range(1_200)]
+    model = toxicity.fit([toxicity.text_terms(make(*s)) for s in sides], [int(a == b) for a, b in sides])
+    for a, b in [(0, 0), (0, 1), (1, 0), (1, 1)] * 20:
+        assert (model.score(make(a, b)) >= toxicity.REJECT_AT) == (a == b)
+
+
 PAGE = (
     '<!DOCTYPE html><title>T</title><script>var t="</p>";</script><nav><a href="/x">menu</a></nav><div class="ad">buy</div>'
     "<article><h1>Head {0}</h1><p>One &amp; <b>two</b>\n three {0} and some more words here.<p>Last  part of the text {0}.</article>"
