@@ -18,21 +18,32 @@ from bagdelta.sources.catalog import stage
 NEAR_PERCENT = 80
 
 
-def _beside_row(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` beside the whole row, so that no column of the row can clash with a new one."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, and all columns but the text in ``row``, so that none can clash with a new one."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+
+
+def _unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below the rejection threshold; NULL texts score as empty ones."""
     model = toxicity.learn(docs, read(spark, folder, "labels", "doc_id", "toxic"))
-    return toxicity.score(_beside_row(docs), model).where(F.col("score") < toxicity.REJECT_AT).select("row.*")
+    scored = toxicity.score(_packed(docs), model, keep_text=True)
+    return _unpacked(scored.where(F.col("score") < toxicity.REJECT_AT), docs.columns)
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the labelled ones have; those without a letter go, NULL texts too."""
+    """Documents in a language that the labelled ones have; those without a letter go, NULL texts too.
+
+    If no document has a language, none can be told, and all with a letter stay.
+    """
     samples = language.learn(docs)
-    return language.identify(_beside_row(docs), samples).where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    told = language.identify(_packed(docs), samples, keep_text=True)
+    return _unpacked(told.where(F.col("lang_pred") != language.UNKNOWN), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
