@@ -90,7 +90,8 @@ class WordEncoder:
         for at in range(0, len(words), ENCODED_AT_ONCE):
             part = slice(at, at + ENCODED_AT_ONCE)
             plain, rest = at + np.flatnonzero(letters[part]), at + np.flatnonzero(~letters[part])
-            ids = np.array(self.plain.encode(" ".join(pc.utf8_lower(words.take(pa.array(plain))).to_pylist()), add_special_tokens=False).ids, dtype="<u4")
+            joined = " ".join(pc.utf8_lower(words.take(pa.array(plain))).to_pylist())
+            ids = np.array(self.plain.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
             sizes[plain] = np.diff(np.flatnonzero(self.last[ids]), prepend=-1)
             coded = [e.ids for e in self.tokenizer.encode_batch_fast(words.take(pa.array(rest)).to_pylist(), add_special_tokens=False)]
             sizes[rest] = [len(i) for i in coded]
@@ -118,12 +119,14 @@ class WordEncoder:
             return [np.zeros(0, dtype="<u4")] * len(texts)
         found = strings(data, start).dictionary_encode()
         wanted = found.dictionary
-        new = wanted.filter(pc.is_null(pc.index_in(wanted, self.words)))
-        if len(self.words) + len(new) > WORD_CACHE:
+        place = pc.fill_null(pc.index_in(wanted, self.words), -1).to_numpy().copy()
+        if len(self.words) + np.count_nonzero(place < 0) > WORD_CACHE:
             self._clear()
-            new = wanted
-        self._learn(new)
-        at = pc.index_in(wanted, self.words).to_numpy()[found.indices.to_numpy()]
+            place[:] = -1
+        new = np.flatnonzero(place < 0)
+        place[new] = len(self.words) + np.arange(len(new))
+        self._learn(wanted.take(pa.array(new)))
+        at = place[found.indices.to_numpy()]
         size = self.size[at]
         ends = np.cumsum(size)
         shift = np.repeat(self.start[at] - ends + size, size)
