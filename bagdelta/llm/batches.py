@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -37,6 +38,17 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start)
 
 
+def give_back_memory() -> None:
+    """Return memory that this worker no longer uses to the system, for the stages that run after it.
+
+    Workers stay alive between tasks, and their allocators keep what was freed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # Linux only
+    if trim is not None:
+        trim(0)
+
+
 def map_texts(
     docs: DataFrame,
     text: str,
@@ -65,5 +77,7 @@ def map_texts(
                 columns = [part.column(c) for c in kept]
                 columns += [v if isinstance(v, pa.Array) else pa.array(v) for v in (out[n] for n in names)]
                 yield pa.RecordBatch.from_arrays(columns, names=kept + names)
+        del work
+        give_back_memory()
 
     return docs.select(*kept, *([] if keep_text else [text])).mapInArrow(run, schema)

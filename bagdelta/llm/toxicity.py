@@ -32,7 +32,7 @@ LEAST_CHI2 = 40.0
 PAIRED_TERMS = 2_000
 REJECT_AT = 0.7
 # Words whose terms a worker remembers.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 50_000
 _WORD = re.compile(r"\w+")
 
 
