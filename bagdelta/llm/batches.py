@@ -49,6 +49,16 @@ def give_back_memory() -> None:
         trim(0)
 
 
+def tidy(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run``, giving memory back after each task."""
+
+    def tidied(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        give_back_memory()
+
+    return tidied
+
+
 def map_texts(
     docs: DataFrame,
     text: str,

@@ -33,7 +33,7 @@ class Context(NamedTuple):
 class SuffixQueue:
     """A priority queue of contexts, ordered by anchor and the text from there on."""
 
-    def __init__(self, memory: int = 96 << 20) -> None:
+    def __init__(self, memory: int = 48 << 20) -> None:
         self.memory, self.held = memory, 0
         self.run: list[Context] = []
         self.files: list = []

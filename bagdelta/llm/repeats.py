@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bagdelta.llm.batches import read, slices
+from bagdelta.llm.batches import read, slices, tidy
 from bagdelta.llm.induced_sort import Context, SuffixQueue, later_windows
-from bagdelta.llm.shingles import mix, powers_to
+from bagdelta.llm.shingles import mix, prefix_hashes, span_hashes
 from bagdelta.sources.catalog import stage
 
 WINDOW = 100
@@ -36,6 +36,9 @@ GRAM = 32
 SHARD_BYTES = 16 << 20
 # Contexts that are sorted together. Anchors with more are split into their windows.
 GROUP = 20_000
+# Windows whose anchors are looked for at once, and the hash bits that give way to a gram's place among them.
+BLOCK = 1 << 18
+_PLACE = np.uint64((1 << 19) - 1)
 _FIRST = -(2**63)
 
 
@@ -66,7 +69,31 @@ def _pack(docs: DataFrame) -> DataFrame:
                 })
                 number += 1
 
-    return docs.mapInArrow(run, "slice bigint, ids binary, ends binary, n_bytes bigint, text binary, rest binary")
+    return docs.mapInArrow(tidy(run), "slice bigint, ids binary, ends binary, n_bytes bigint, text binary, rest binary")
+
+
+def _least_grams(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every gram of ``raw``, and for each window the place of its gram with the least hash."""
+    gram, factor, reach = raw.astype(np.uint64) + np.uint64(1), np.array([0x9E3779B97F4A7C15], dtype=np.uint64), 1
+    while reach < GRAM:
+        gram = gram[:-reach] * factor + gram[reach:]
+        factor, reach = factor * factor, 2 * reach
+    gram = mix(gram)
+    least = (gram & ~_PLACE) | np.arange(len(gram), dtype=np.uint64)
+    reach, width = 1, WINDOW - GRAM + 1
+    while 2 * reach <= width:
+        least = np.minimum(least[:-reach], least[reach:])
+        reach *= 2
+    least = np.minimum(least[: len(least) - (width - reach)], least[width - reach :])
+    return gram, (least & _PLACE).astype(np.int64)
+
+
+def _runs(place: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of neighbouring windows with the same anchor begin, and where each ends."""
+    if not len(place):
+        return place, place
+    new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (first[1:] != last[:-1] + 1)]))
+    return new, np.append(new[1:], len(place)) - 1
 
 
 class Slice:
@@ -77,52 +104,40 @@ class Slice:
         self.ids = np.frombuffer(row["ids"], dtype="<i8")
         self.ends = np.frombuffer(row["ends"], dtype="<i8")
         self.text = zstandard.ZstdDecompressor().decompress(row["text"], max_output_size=max(1, row["n_bytes"]))
-        self._prefix = self._inverse = None
+        self._prefix = None
         if anchors:
             self._find_anchors()
 
     def _find_anchors(self) -> None:
         """``first, last``: starts of the first and last window of each anchor; ``at``: its place; ``gram``: its hash."""
         raw = np.frombuffer(self.text, dtype=np.uint8)
-        self.first = self.last = self.at = np.zeros(0, dtype=np.int64)
-        self.gram = np.zeros(0, dtype=np.uint64)
-        if len(raw) < WINDOW:
-            return
-        gram, factor, reach = raw.astype(np.uint64) + np.uint64(1), np.array([0x9E3779B97F4A7C15], dtype=np.uint64), 1
-        while reach < GRAM:
-            gram = gram[:-reach] * factor + gram[reach:]
-            factor, reach = factor * factor, 2 * reach
-        gram = mix(gram)
-        bits = np.uint64(len(raw).bit_length())
-        least = (gram >> bits << bits) | np.arange(len(gram), dtype=np.uint64)
-        reach, width = 1, WINDOW - GRAM + 1
-        while 2 * reach <= width:
-            least = np.minimum(least[:-reach], least[reach:])
-            reach *= 2
-        least = np.minimum(least[: len(least) - (width - reach)], least[width - reach :])
-        place = (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
         begins = np.append(0, self.ends[:-1])
-        inside = np.zeros(len(raw) + 1, dtype=np.int32)
         long = self.ends - begins >= WINDOW
-        np.add.at(inside, begins[long], 1)
-        np.add.at(inside, self.ends[long] - WINDOW + 1, -1)
-        start = np.flatnonzero(np.cumsum(inside[: len(place)]) > 0)
-        if not len(start):
-            return
-        place = place[start]
-        new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (start[1:] != start[:-1] + 1)]))
-        self.first, self.last = start[new], start[np.append(new[1:], len(start)) - 1]
-        self.at = place[new]
-        self.gram = gram[self.at]
+        change = np.zeros(len(raw) + 1, dtype=np.int8)
+        change[begins[long]] += 1
+        change[self.ends[long] - WINDOW + 1] -= 1
+        inside = np.cumsum(change, dtype=np.int8)
+        found = [np.zeros((3, 0), dtype=np.int64)]
+        grams = [np.zeros(0, dtype=np.uint64)]
+        for at in range(0, len(raw) - WINDOW + 1, BLOCK):
+            end = min(at + BLOCK, len(raw) - WINDOW + 1)
+            start = np.flatnonzero(inside[at:end])
+            if len(start):
+                gram, place = _least_grams(raw[at : end + WINDOW - 1])
+                place = place[start]
+                new, last = _runs(place, start, start)
+                found.append(np.stack([start[new], start[last], place[new]]) + at)
+                grams.append(gram[place[new]])
+        first, last, place = np.concatenate(found, axis=1)
+        new, end = _runs(place, first, last)
+        self.first, self.last, self.at = first[new], last[end], place[new]
+        self.gram = np.concatenate(grams)[new]
 
     def _texts(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """A hash of the text from each ``first`` to its ``end``."""
         if self._prefix is None:
-            power, self._inverse = powers_to(len(self.text) + 1)
-            raw = np.frombuffer(self.text, dtype=np.uint8)
-            self._prefix = np.zeros(len(raw) + 1, dtype=np.uint64)
-            np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * power[:-1], out=self._prefix[1:])
-        return mix((self._prefix[end] - self._prefix[first]) * self._inverse[first])
+            self._prefix = prefix_hashes(np.frombuffer(self.text, dtype=np.uint8))
+        return span_hashes(self._prefix, first, end)
 
     def _contexts(self, some: np.ndarray) -> np.ndarray:
         """A hash of the context of each of ``some`` anchors: its text, and where the anchor is in it."""
@@ -213,7 +228,7 @@ def _shared_anchors(packed: DataFrame, shards: int, group: int, frequent: np.nda
             "frequent": pa.array([often.tobytes(), *[b""] * (len(held) - 1)], type=pa.binary()),
         })
 
-    named = packed.mapInArrow(name, "shard bigint, slice bigint, grams binary, more binary")
+    named = packed.mapInArrow(tidy(name), "shard bigint, slice bigint, grams binary, more binary")
     return named.groupBy("shard").applyInArrow(meet, "slice bigint, grams binary, frequent binary")
 
 
@@ -239,7 +254,7 @@ def _send_contexts(packed: DataFrame, shards: int, group: int = GROUP) -> DataFr
                     pa.array(out["contexts"], type=pa.binary()), pa.array(out["places"], type=pa.binary()),
                 ], names=["shard", "slice", "contexts", "places"])
 
-    return packed.join(shared, "slice", "left").mapInArrow(send, "shard bigint, slice bigint, contexts binary, places binary")
+    return packed.join(shared, "slice", "left").mapInArrow(tidy(send), "shard bigint, slice bigint, contexts binary, places binary")
 
 
 def _send(part: Slice, elsewhere: np.ndarray, shards: int) -> dict[str, list]:
@@ -297,15 +312,15 @@ def _cut(part: Slice, starts: np.ndarray, whole_characters: bool) -> dict[str, l
     change = np.zeros(len(part.text) + 1, dtype=np.int32)
     np.add.at(change, starts[:, 0], 1)
     np.add.at(change, starts[:, 1] + WINDOW, -1)
-    covered = np.cumsum(change[:-1]) > 0
+    covered = np.cumsum(change[:-1], dtype=np.int32) > 0
     raw = np.frombuffer(part.text, dtype=np.uint8)
-    if whole_characters and len(raw):
-        leads = (raw & 0xC0) != 0x80
-        covered = np.logical_and.reduceat(covered, np.flatnonzero(leads))[np.cumsum(leads) - 1]
     out: dict[str, list] = {"n_bytes": [], "kept": [], "spans": []}
     begin = 0
     for end in part.ends.tolist():
         own = covered[begin:end]
+        if whole_characters and own.any():
+            leads = (raw[begin:end] & 0xC0) != 0x80
+            own = np.logical_and.reduceat(own, np.flatnonzero(leads))[np.cumsum(leads) - 1]
         edges = np.flatnonzero(np.diff(np.concatenate([[0], own.view(np.int8), [0]]))).reshape(-1, 2)
         out["n_bytes"].append(end - begin)
         out["kept"].append(raw[begin:end][~own].tobytes() if len(edges) else part.text[begin:end])
@@ -328,7 +343,7 @@ def without_repeats(docs: DataFrame, whole_characters: bool = False, group: int
     packed = stage(_pack(docs), "text_slices")
     shards = max(1, (packed.agg(F.sum("n_bytes")).first()[0] or 0) // SHARD_BYTES)
     sent = _send_contexts(packed.drop("rest"), shards, group)
-    starts = sent.repartition(shards, "shard").mapInArrow(_sort_shards, "slice bigint, starts binary")
+    starts = sent.repartition(shards, "shard").mapInArrow(tidy(_sort_shards), "slice bigint, starts binary")
     starts = stage(starts, "repeated_windows").groupBy("slice").agg(F.collect_list("starts").alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -346,7 +361,7 @@ def without_repeats(docs: DataFrame, whole_characters: bool = False, group: int
 
     new = StructType.fromDDL("n_bytes bigint, kept binary, spans array<struct<start: bigint, end: bigint>>")
     schema = StructType([*docs.drop("text").schema, *new])
-    return packed.join(starts, "slice", "left").mapInArrow(cut, schema)
+    return packed.join(starts, "slice", "left").mapInArrow(tidy(cut), schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ SHINGLE_WORDS = 5
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
-_powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -18,14 +17,33 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers_to(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, modulo 2**64."""
-    if len(_powers[0]) < size:
-        for i, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
-            steps = np.full(2 * size, base, dtype=np.uint64)
-            steps[0] = 1
-            _powers[i] = np.multiply.accumulate(steps)
-    return _powers[0][:size], _powers[1][:size]
+def _powers(base: int) -> np.ndarray:
+    steps = np.full(1 << 16, base % 2**64, dtype=np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
+# Any power modulo 2**64 is a low one times one of 2**16 steps, so no table grows with the text.
+_UP, _DOWN = ((_powers(base), _powers(pow(base, 1 << 16, 2**64))) for base in (_BASE, pow(_BASE, -1, 2**64)))
+
+
+def prefix_hashes(raw: np.ndarray) -> np.ndarray:
+    """Hashes of the first 0, 1, 2, ... bytes of ``raw``, from which ``span_hashes`` takes those of any part."""
+    low, high = _UP
+    out = np.zeros(len(raw) + 1, dtype=np.uint64)
+    for at in range(0, len(raw), len(low)):
+        part = raw[at : at + len(low)].astype(np.uint64) + np.uint64(1)
+        part *= low[: len(part)]
+        part *= high[at >> 16]
+        part[:1] += out[at : at + 1]
+        np.cumsum(part, out=out[at + 1 : at + 1 + len(part)])
+    return out
+
+
+def span_hashes(prefix: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each ``first`` to its ``end``, wherever they stand."""
+    low, high = _DOWN
+    return mix((prefix[end] - prefix[first]) * low[first & 0xFFFF] * high[first >> 16])
 
 
 def words(text: str) -> np.ndarray:
@@ -35,10 +53,7 @@ def words(text: str) -> np.ndarray:
     inside[1:-1] = ~_SPACE[raw]
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
-    power, inverse = powers_to(len(raw) + 1)
-    prefix = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * power[:-1], out=prefix[1:])
-    return mix((prefix[ends] - prefix[starts]) * inverse[starts])
+    return span_hashes(prefix_hashes(raw), starts, ends)
 
 
 def shingles(text: str, size: int = SHINGLE_WORDS) -> np.ndarray:
