@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 # Text handled at once in a Python worker, in bytes. A longer text is handled alone.
 SLICE_BYTES = 4 << 20
+# The same where each text is worked on alone, so that larger slices would gain nothing.
+MAPPED_BYTES = 1 << 20
 
 
 def read(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
@@ -25,12 +27,12 @@ def id_bucket(column: str, buckets: int) -> Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % buckets
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Parts of ``batch`` whose ``column`` holds about ``SLICE_BYTES`` each."""
+def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of ``batch`` whose ``column`` holds up to ``most`` bytes each, or one longer text."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
     start = held = 0
     for row, size in enumerate(sizes):
-        if held and held + size > SLICE_BYTES:
+        if held and held + size > most:
             yield batch.slice(start, row - start)
             start, held = row, 0
         held += size
@@ -81,7 +83,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, MAPPED_BYTES):
                 texts = [t or "" for t in part.column(text).to_pylist()]
                 out = work(texts)
                 columns = [part.column(c) for c in kept]

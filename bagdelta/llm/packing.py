@@ -14,6 +14,7 @@ them and a migration is one shuffle of piece lengths.
 
 from __future__ import annotations
 
+import os
 import random
 from collections.abc import Iterator, Sequence
 
@@ -23,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
 from bagdelta.llm.batches import map_texts, read
 from bagdelta.llm.cuts import strings, text_bytes
@@ -66,8 +67,7 @@ class WordEncoder:
     def __init__(self, vocabulary: bytes) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         self.tokenizer.encode_special_tokens = True
-        self.plain = Tokenizer.from_str(vocabulary.decode())
-        self.plain.normalizer = normalizers.Sequence([])
+        self.plain = Tokenizer(self.tokenizer.model)  # shares the vocabulary
         self.plain.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         ])
@@ -143,6 +143,8 @@ def cut_pieces(docs: DataFrame, vocabulary: bytes, text: str = "text") -> DataFr
     """
 
     def make():
+        # Spark's tasks already use all cores; more threads would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = WordEncoder(vocabulary)
 
         def work(texts: list[str]) -> dict[str, list]:
