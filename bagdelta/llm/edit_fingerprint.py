@@ -14,17 +14,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bagdelta.llm.batches import read, slices
+from bagdelta.sources.catalog import stage
 
 KMER = 8
 SLOT_BITS = 6
 # K-mers selected in each slot.
 SELECTED = 2
-# Documents that a range of neighbouring ids holds on average.
-RANGE_DOCS = 1_000
+RESULT = pa.schema([
+    ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
+    ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64()),
+])
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -85,71 +89,81 @@ def likeness(one: str, other: str) -> float:
     return float(((a == b) & used).sum() / used.sum()) if used.any() else 1.0
 
 
-def with_next(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` dealt into ranges of ``key`` and sorted, each range followed by the row that comes next.
-
-    Adds ``range_no`` and ``follows``: true for that extra row, which is also the first of
-    another range. The row after the last is the first of all. NULL keys come first.
-    """
-    spark = docs.sparkSession
-    order = F.coalesce(F.col(key), F.lit(-(2**63)))
-    count = docs.count()
-    ranges = max(1, count // RANGE_DOCS)
-    shares = [i / ranges for i in range(1, ranges)] or [0.5]
-    least, inner = docs.agg(F.min(order), F.percentile_approx(order, shares, 20 * ranges)).first() or (None, None)
-    starts = sorted({least, *inner}) if count else [0]
-    known = F.lit(starts).cast("array<bigint>")
-    at = F.array_position(known, order).cast("int")
-    inside = F.size(F.filter(known, lambda start: start <= order)) - 1
-    before = F.pmod(at - 2, F.lit(len(starts)))
-    own = F.struct(inside.alias("range_no"), F.lit(False).alias("follows"))
-    extra = F.struct(before.alias("range_no"), F.lit(True).alias("follows"))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        docs.select("*", F.explode(F.when(at > 0, F.array(own, extra)).otherwise(F.array(own))).alias("dealt"))
-        .select("*", "dealt.*").drop("dealt")
-        .repartition(max(partitions, 1), "range_no")
-        .sortWithinPartitions("range_no", "follows", F.col(key).asc_nulls_first())
-    )
-
-
 def edited(text: str, other: str) -> str:
     """``text`` with its last half replaced by as much of the beginning of ``other``."""
     half = len(text) // 2
     return text[: len(text) - half] + other[:half]
 
 
+def _compared(rows: list[tuple]) -> dict[str, pa.Array]:
+    """The result's columns for ``rows``: an id, its text and fingerprint, and those of the text that comes next."""
+    out = []
+    for doc_id, text, mark, other, other_mark in rows:
+        changed = edited(text, other)
+        changed_mark = fingerprint(changed)
+        digest = hashlib.sha256(changed.encode("utf-8", "surrogatepass")).hexdigest()
+        out.append((doc_id, len(text), digest, mark, changed_mark, likeness(mark, changed_mark), likeness(mark, other_mark)))
+    return {f.name: pa.array(c, type=f.type) for f, c in zip(RESULT, zip(*out, strict=True), strict=True)}
+
+
+def _within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the neighbours in a sorted partition; a last row holds its number and its first and last text."""
+    edges = [pa.field("part", pa.int32()), pa.field("first", pa.string()), pa.field("last", pa.string())]
+    schema = pa.schema([*RESULT, *edges])
+    first = last = None
+    for batch in batches:
+        for part in slices(batch, "text"):
+            rows = []
+            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                text = text or ""
+                mark = fingerprint(text)
+                if last is None:
+                    first = text
+                else:
+                    rows.append((*last, text, mark))
+                last = doc_id, text, mark
+            if rows:
+                found = _compared(rows)
+                yield pa.RecordBatch.from_pydict(found | {f.name: pa.nulls(len(rows), f.type) for f in edges}, schema=schema)
+    if last is not None:
+        edge = {"doc_id": last[0], "part": TaskContext.get().partitionId(), "first": first, "last": last[1]}
+        yield pa.RecordBatch.from_pylist([edge], schema=schema)
+
+
+def _between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the last text of each partition with the first of the next one."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            doc_id, text, other = (column[row].as_py() for column in batch.columns)
+            found = _compared([(doc_id, text, fingerprint(text), other, fingerprint(other))])
+            yield pa.RecordBatch.from_pydict(found, schema=RESULT)
+
+
 def compare_with_next(docs: DataFrame) -> DataFrame:
     """Fingerprints of ``docs`` (``doc_id, text``) and of their edited texts, and how alike they are.
 
-    NULL texts are read as empty. Repeated ids are neighbours in some order.
+    The next document is the one with the next larger id; after the last comes the first.
+    NULL texts are read as empty, a NULL id is the smallest, and rows that share an id are ordered by their text.
     """
-    schema = (
+    order = F.col("doc_id").asc_nulls_first()
+    names = RESULT.names
+    columns = (
         "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
         "edited_fingerprint string, near_edited double, near_next double"
     )
-    names = [part.split()[0] for part in schema.split(", ")]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            for part in slices(batch, "text"):
-                rows = []
-                for doc_id, text, number, follows in zip(*(part.column(i).to_pylist() for i in range(4)), strict=True):
-                    text = text or ""
-                    own = fingerprint(text)
-                    if last and last[2] == number:
-                        changed = edited(last[1], text)
-                        mark = fingerprint(changed)
-                        digest = hashlib.sha256(changed.encode("utf-8", "surrogatepass")).hexdigest()
-                        rows.append((
-                            last[0], len(last[1]), digest, last[3], mark, likeness(last[3], mark), likeness(last[3], own),
-                        ))
-                    last = None if follows else (doc_id, text, number, own)
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=names)
-
-    return with_next(docs.select("doc_id", "text"), "doc_id").mapInArrow(run, schema)
+    ranges = docs.select("doc_id", "text").repartitionByRange(order).sortWithinPartitions(order, "text")
+    found = stage(ranges.mapInArrow(_within, f"{columns}, part int, first string, last string"), "fingerprints")
+    edges = found.where("part IS NOT NULL")
+    # One small row per partition, so a window over all of them is small too.
+    every = Window.orderBy("part")
+    after = F.coalesce(F.lead("part").over(every), F.first("part").over(every)).alias("after")
+    met = (
+        edges.select("part", after)
+        .join(edges.select("part", "doc_id", "last"), "part")
+        .join(edges.select(F.col("part").alias("after"), "first"), "after")
+        .select("doc_id", "last", "first")
+    )
+    return found.where("part IS NULL").select(*names).unionByName(met.mapInArrow(_between, columns))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

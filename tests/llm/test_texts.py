@@ -1,5 +1,6 @@
 """Tokens, packing, fingerprints, languages, toxicity and pages, on texts made up for the test."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -85,6 +86,27 @@ def test_fingerprints_follow_edits_and_order(spark):
     assert len(out) == len(ODD) and out[6]["near_next"] == 1.0 and out[6]["fingerprint"] == out[7]["fingerprint"]
 
 
+def test_every_text_is_compared_with_the_next(spark):
+    rng = random.Random(11)
+    texts = ["".join(rng.choices("abcé 😀", k=rng.choice([0, 1, 7, 8, 300]))) for _ in range(200)]
+    rows = [(3 * i - 50, t or None) for i, t in enumerate(texts)] + [(None, "no id"), (10, "a"), (10, "b")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
+    wanted = []
+    for (doc_id, text), (_, other) in zip(ordered, ordered[1:] + ordered[:1], strict=True):
+        text, other = text or "", other or ""
+        changed = text[: len(text) - len(text) // 2] + other[: len(text) // 2]
+        marks = [edit_fingerprint.fingerprint(t) for t in (text, changed, other)]
+        wanted.append((
+            doc_id, len(text), hashlib.sha256(changed.encode()).hexdigest(), marks[0], marks[1],
+            edit_fingerprint.likeness(marks[0], marks[1]), edit_fingerprint.likeness(marks[0], marks[2]),
+        ))
+    assert sorted(map(tuple, edit_fingerprint.compare_with_next(docs).collect()), key=str) == sorted(wanted, key=str)
+    one = edit_fingerprint.compare_with_next(docs.where("doc_id = 1")).collect()
+    assert len(one) == 1 and one[0]["near_next"] == 1.0
+    assert edit_fingerprint.compare_with_next(docs.where("false")).count() == 0
+
+
 def test_fingerprints_do_not_depend_on_the_text_length():
     rng = random.Random(5)
     text = "".join(rng.choices("abcdefgh ", k=1_030))
