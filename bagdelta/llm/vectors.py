@@ -9,24 +9,28 @@ again in double precision, so the result is exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from bagdelta.llm.batches import read
 from bagdelta.llm.components import connected_components
 from bagdelta.sources.catalog import stage
 
 LEAST_COSINE = 0.95
-# Vectors per tile.
+# Vectors per tile, and bytes of vectors that are sent together. Every pack meets every other,
+# so larger packs are sent less often; a task compares two packs tile by tile.
 TILE = 2_048
+PACK_BYTES = 8 << 20
 
 
-def _usable(vectors: DataFrame, vector: str) -> DataFrame:
-    """``vec_id, packed``: the vector's bytes; NULL where it can have no cosine."""
+def _usable(vectors: DataFrame, vector: str, kind: str) -> DataFrame:
+    """``vec_id, packed``: the vector's bytes as numbers of type ``kind``; NULL where it can have no cosine."""
     x = F.col(vector).cast("array<double>")
     usable = F.exists(x, lambda v: v != 0) & F.forall(
         x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
@@ -34,7 +38,7 @@ def _usable(vectors: DataFrame, vector: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [None if v is None else np.array(v, dtype="<f8").tobytes() for v in batch.column(1).to_pylist()]
+            packed = [None if v is None else np.array(v, dtype=kind).tobytes() for v in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, type=pa.binary())], names=["vec_id", "packed"])
 
     return vectors.select("vec_id", F.when(usable, x).alias("x")).mapInArrow(run, "vec_id bigint, packed binary")
@@ -43,10 +47,9 @@ def _usable(vectors: DataFrame, vector: str) -> DataFrame:
 class Tile:
     """Unit vectors of a tile, their 8-bit form and the size of what rounding took."""
 
-    def __init__(self, row: dict) -> None:
-        self.ids = np.frombuffer(row["ids"], dtype="<i8")
-        self.copies = np.frombuffer(row["copies"], dtype="<i8")
-        raw = np.frombuffer(row["vectors"], dtype="<f8").reshape(len(self.ids), -1)
+    def __init__(self, ids: np.ndarray, copies: np.ndarray, raw: np.ndarray) -> None:
+        self.ids, self.copies = ids, copies
+        raw = raw.astype(np.float64)
         raw = raw / np.abs(raw).max(axis=1, keepdims=True)
         self.unit = raw / np.sqrt((raw**2).sum(axis=1, keepdims=True))
         self.scale = np.abs(self.unit).max(axis=1) / 127
@@ -70,35 +73,36 @@ def links(a: Tile, b: Tile, least: float = LEAST_COSINE) -> tuple[np.ndarray, np
     return rows[sure], columns[sure]
 
 
-def _compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per vector of a pair of tiles: its links, and a vector of the same group within the pair."""
-    for frame in frames:
-        for pair in frame["tiles"]:
-            tiles = [Tile(t) for t in pair]
-            a, b = tiles[0], tiles[-1]
-            if a.unit.shape[1] != b.unit.shape[1]:
-                continue
-            rows, columns = links(a, b)
-            if len(tiles) == 1:
-                other = rows != columns
-                rows, columns = rows[other], columns[other]
-                ids, count = a.ids, np.bincount(rows, weights=a.copies[columns], minlength=len(a.ids))
-            else:
-                ids = np.concatenate([a.ids, b.ids])
-                count = np.concatenate([
-                    np.bincount(rows, weights=b.copies[columns], minlength=len(a.ids)),
-                    np.bincount(columns, weights=a.copies[rows], minlength=len(b.ids)),
-                ])
-                columns = columns + len(a.ids)
-            group = ids.copy()
-            while len(rows):
-                least = np.minimum(group[rows], group[columns])
-                if (least == group[rows]).all() and (least == group[columns]).all():
-                    break
-                np.minimum.at(group, rows, least)
-                np.minimum.at(group, columns, least)
-            linked = count > 0
-            yield pd.DataFrame({"vec_id": ids[linked], "links": count[linked].astype(np.int64), "near": group[linked]})
+def _tiles(ids: bytes, copies: bytes, vectors: bytes, kind: str) -> list[Tile]:
+    """The tiles of a pack."""
+    numbers, times = np.frombuffer(ids, dtype="<i8"), np.frombuffer(copies, dtype="<i8")
+    raw = np.frombuffer(vectors, dtype=kind).reshape(len(numbers), -1)
+    return [Tile(numbers[at : at + TILE], times[at : at + TILE], raw[at : at + TILE]) for at in range(0, len(numbers), TILE)]
+
+
+def _linked(a: Tile, b: Tile) -> pd.DataFrame:
+    """Per vector of two tiles, or of one: its links, and a vector of the same group within them."""
+    rows, columns = links(a, b)
+    if a is b:
+        other = rows != columns
+        rows, columns = rows[other], columns[other]
+        ids, count = a.ids, np.bincount(rows, weights=a.copies[columns], minlength=len(a.ids))
+    else:
+        ids = np.concatenate([a.ids, b.ids])
+        count = np.concatenate([
+            np.bincount(rows, weights=b.copies[columns], minlength=len(a.ids)),
+            np.bincount(columns, weights=a.copies[rows], minlength=len(b.ids)),
+        ])
+        columns = columns + len(a.ids)
+    group = ids.copy()
+    while len(rows):
+        least = np.minimum(group[rows], group[columns])
+        if (least == group[rows]).all() and (least == group[columns]).all():
+            break
+        np.minimum.at(group, rows, least)
+        np.minimum.at(group, columns, least)
+    linked = count > 0
+    return pd.DataFrame({"vec_id": ids[linked], "links": count[linked].astype(np.int64), "near": group[linked]})
 
 
 def near_vectors(vectors: DataFrame, vector: str = "embedding") -> DataFrame:
@@ -106,16 +110,23 @@ def near_vectors(vectors: DataFrame, vector: str = "embedding") -> DataFrame:
 
     Equal vectors are compared once and counted as often as they occur. Vectors that
     are NULL, zero, or hold NULL or a non-finite number link with nothing, and so do
-    vectors of different lengths. Each pair of tiles is one task's work.
+    vectors of different lengths. Rows with a NULL id are compared and counted like others,
+    but name no component: without any other id in it, ``component_id`` is NULL and the row is kept.
     """
-    packed = stage(_usable(vectors, vector), "vectors")
+    kind = "<f4" if isinstance(vectors.schema[vector].dataType.elementType, FloatType) else "<f8"
+    packed = stage(_usable(vectors, vector, kind), "vectors")
+    highest = packed.agg(F.max("vec_id")).first()[0] or 0
+    # Vectors without an id get a number above all ids.
+    number = F.coalesce("id", F.lit(highest) + 1 + F.monotonically_increasing_id())
     distinct = (
         packed.where("packed IS NOT NULL").groupBy("packed")
         .agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
+        .withColumn("id", number)
     )
     distinct = stage(distinct, "distinct_vectors")
-    sizes = distinct.groupBy(F.octet_length("packed").alias("size")).count()
-    tiles = max(1, -(-(sizes.agg(F.sum("count")).first()[0] or 0) // TILE))
+    count, size = distinct.agg(F.count(F.lit(1)), F.sum(F.octet_length("packed"))).first()
+    # A few packs at least, so that small tables keep all cores busy.
+    tiles = max(1, -(-(size or 0) // PACK_BYTES), min(8, -(-count // TILE)))
     tile = F.pmod(F.xxhash64("id"), F.lit(tiles)).cast("int").alias("tile")
 
     def gather(key: tuple, table: pa.Table) -> pa.Table:
@@ -133,14 +144,21 @@ def near_vectors(vectors: DataFrame, vector: str = "embedding") -> DataFrame:
     )
     packs = stage(packs, "vector_tiles")
     partner = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("partner")
-    pairs = (
+
+    def compare(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        held = [_tiles(*row, kind) for row in frame[["ids", "copies", "vectors"]].itertuples(index=False)]
+        if len(held) == 2:
+            pairs = product(*held)
+        else:  # a pack with itself, or one that has no partner among vectors of its length
+            pairs = combinations_with_replacement(held[0], 2) if key[1] == key[2] else []
+        return pd.concat([pd.DataFrame({"vec_id": [], "links": [], "near": []}, dtype="int64"), *(_linked(a, b) for a, b in pairs)])
+
+    found = (
         packs.select("*", partner)
         .groupBy("size", F.least("tile", "partner").alias("low"), F.greatest("tile", "partner").alias("high"))
-        .agg(F.collect_list(F.struct("ids", "copies", "vectors")).alias("tiles"), F.count_distinct("tile").alias("n"))
-        .where("n = 2 OR low = high")
-        .select("tiles")
+        .applyInPandas(compare, "vec_id bigint, links bigint, near bigint")
     )
-    found = stage(pairs.mapInPandas(_compare, "vec_id bigint, links bigint, near bigint"), "vector_links")
+    found = stage(found, "vector_links")
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("near").alias("b")))
     total = found.groupBy(F.col("vec_id").alias("id")).agg(F.sum("links").alias("links"))
     classes = (
@@ -151,12 +169,13 @@ def near_vectors(vectors: DataFrame, vector: str = "embedding") -> DataFrame:
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "id").alias("component_id"),
         )
+        .withColumn("component_id", F.when(F.col("component_id") <= highest, F.col("component_id")))
     )
     return packed.join(classes, "packed", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
-        (F.col("vec_id") == F.coalesce("component_id", "vec_id")).alias("kept"),
+        F.col("vec_id").eqNullSafe(F.coalesce("component_id", "vec_id")).alias("kept"),
     )
 
 

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from bagdelta.llm import vectors
 from bagdelta.llm.components import connected_components
 from bagdelta.llm.near_texts import near_texts
 from bagdelta.llm.vectors import near_vectors
@@ -93,6 +94,30 @@ def test_near_vectors_match_all_pairs(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in out} == {i: (links[i], group[i]) for i in group}
 
 
+def test_near_vectors_across_tiles_and_packs(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PACK_BYTES", 1_500)
+    monkeypatch.setattr(vectors, "TILE", 7)
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(12, 16))
+    points = np.array([centres[i % 12] + rng.normal(scale=0.25, size=16) for i in range(150)])
+    out = near_vectors(spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>"))
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    close = unit @ unit.T >= 0.95
+    group = groups(range(150), [(int(a), int(b)) for a, b in np.argwhere(close) if a < b])
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in out.collect()} == {
+        i: (int(close[i].sum()) - 1, group[i]) for i in range(150)
+    }
+
+
+def test_vectors_without_an_id(spark):
+    rows = [(None, [1.0, 0.0]), (None, [0.0, 1.0]), (4, [0.0, 1.0]), (7, [-1.0, 0.0]), (None, [-1.0, 0.01]), (None, None)]
+    out = near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()
+    key = lambda row: tuple(-1 if v is None else v for v in row)
+    assert sorted((tuple(r) for r in out), key=key) == sorted([
+        (None, 0, None, True), (None, 1, 4, False), (4, 1, 4, True), (7, 1, 7, True), (None, 1, 7, False), (None, 0, None, True),
+    ], key=key)
+
+
 def test_empty_tables(spark):
     assert near_texts(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
     assert near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
