@@ -131,8 +131,8 @@ def differing_since(old: DataFrame, new: DataFrame, keys: Sequence[str], arrived
     """``keys..., oc, nc, differs_since`` of every key whose counts differ once all rows have arrived.
 
     ``differs_since`` is the moment from which on the counts were never equal again: the last one before which they
-    were. ``count`` names a row-count column when both sides are already counted. Differences are
-    summed up within each minute, then over the minutes, so a hot key is spread over tasks.
+    were. ``count`` names a row-count column when both sides are already counted; counts of one key and moment may be
+    in several rows. Differences are summed up within each minute, then over the minutes, so a hot key is spread over tasks.
     """
     keys = check_keys(old, keys)
     events = tally(old, new, [*keys, arrived], old_count=count, new_count=count).withColumn("__d", F.col("nc") - F.col("oc"))

@@ -15,7 +15,7 @@ from bagdelta.operators.compare import select_changed, select_new, select_surplu
 from bagdelta.operators.tally import tally
 from bagdelta.sources.catalog import job_dir
 from bagdelta.sources.tables import PAIR_KEYS, SCHEMAS, read_table, table_path
-from bagdelta.streaming.running import current_counts, run_counts
+from bagdelta.streaming.running import current_counts, run_counts, saved_counts, spread
 
 KEYS = PAIR_KEYS
 
@@ -71,5 +71,5 @@ def live_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     for table in ("original_data", "replacement_data"):
         state = job_dir(spark, f"live_reconciliation_{table}", table_path(folder, table))
         run_counts(spark, folder, f"{table}.parquet", SCHEMAS[table], columns, state)
-        counted.append(current_counts(spark, state, columns))
-    return history.differing_since(*counted, KEYS, count="cnt")
+        counted.append(saved_counts(spark, state))
+    return history.differing_since(*spread(counted, columns), KEYS, count="cnt")

@@ -29,6 +29,8 @@ from pyspark.sql import types as T
 
 # Batches that have a folder of their own before they are merged.
 RECENT = 20
+# Saved counts that one task sums up, on average.
+COUNTS_PER_TASK = 500_000
 MERGED = ("merged_a", "merged_b")
 
 
@@ -106,14 +108,32 @@ def merge_batches(spark: SparkSession, counts_dir: str, columns: Sequence[str],
     """Merge the counts of all batches to ``up_to``, unless an earlier try has done so."""
     saved, newest, last = _saved(spark, counts_dir)
     if last < up_to:
-        merged = saved.where(F.col("up_to") <= up_to).groupBy(*columns).agg(F.sum("cnt").alias("cnt")).where("cnt > 0")
+        [saved] = spread([saved.where(F.col("up_to") <= up_to)], columns)
+        merged = saved.groupBy(*columns).agg(F.sum("cnt").alias("cnt")).where("cnt > 0")
         name = MERGED[1] if newest == os.path.join(counts_dir, MERGED[0]) else MERGED[0]
         _write(merged, columns, up_to, os.path.join(counts_dir, name))
 
 
-def current_counts(spark: SparkSession, state_dir: str, columns: Sequence[str]) -> DataFrame:
-    """The count per ``columns`` of all rows that the stream has seen: ``columns..., cnt``."""
+def spread(saved: Sequence[DataFrame], columns: Sequence[str]) -> list[DataFrame]:
+    """Saved counts dealt by ``columns`` over as many tasks as their number asks for, all alike.
+
+    Saved counts are small on disk, so partitions sized by bytes would hold millions of them and as many groups in
+    memory. Each batch has a key only once, so a hot key is no burden.
+    """
+    rows = sum(s.count() for s in saved)
+    tasks = max(saved[0].sparkSession.sparkContext.defaultParallelism, -(-rows // COUNTS_PER_TASK))
+    return [s.repartition(tasks, *columns) for s in saved]
+
+
+def saved_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The counts of all rows that the stream has seen, in ``cnt``. Those of one key may be in several rows."""
     saved, _, _ = _saved(spark, os.path.join(state_dir, "counts"))
     if saved is None:
         raise ValueError(f"no stream has kept counts in {state_dir}")
-    return saved.groupBy(*columns).agg(F.sum("cnt").alias("cnt")).where("cnt > 0")
+    return saved.where("cnt > 0")
+
+
+def current_counts(spark: SparkSession, state_dir: str, columns: Sequence[str]) -> DataFrame:
+    """The count per ``columns`` of all rows that the stream has seen: ``columns..., cnt``."""
+    [saved] = spread([saved_counts(spark, state_dir)], columns)
+    return saved.groupBy(*columns).agg(F.sum("cnt").alias("cnt"))

@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from bagdelta.operators import history
 from bagdelta.operators.compare import surplus_counts
 from bagdelta.operators.series import load_pairs, surplus_per_load
 from bagdelta.operators.tally import tally
@@ -124,6 +125,30 @@ def test_series_stream_counts_late_rows_toward_their_own_load(spark):
     assert bag(got) == bag([(2, 5, 5, 1), (2, 7, None, 1)])
 
 
+def test_no_task_sums_up_more_saved_counts_as_a_table_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(running, "COUNTS_PER_TASK", 200)
+    largest, stage = [], history.stage
+
+    def observed(df, purpose):
+        largest.append(df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return stage(df, purpose)
+
+    monkeypatch.setattr(history, "stage", observed)
+    # Made-up rows: each key comes once to the original and twice, at different moments, to the replacement.
+    keys = spark.range(6_000).select(F.col("id").cast("int").alias("id1"), F.lit(None).cast("int").alias("id2"), "id")
+    at = F.timestamp_seconds(F.lit(1_750_000_000) + F.col("id"))
+    for table, times in (("original_data", [0]), ("replacement_data", [1, 2])):
+        rows = keys.withColumn("more", F.explode(F.array(*map(F.lit, times)))).select(
+            "id1", "id2", (at + F.make_interval(mins="more")).alias("loaded_at")
+        )
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    got = stream_jobs.live_reconciliation(spark, str(tmp_path))
+    assert got.agg(F.count("*"), F.sum("oc"), F.sum("nc")).first() == (6_000, 6_000, 12_000)
+    # The key's counts are equal from the first minute to the second, so they differ since the second.
+    assert got.where(F.col("differs_since") != F.timestamp_seconds(F.col("id1") + 1_750_000_120)).isEmpty()
+    assert len(largest) == 1 and largest[0] < 400
+
+
 def test_streams_read_a_table_of_part_files(spark, tmp_path):
     folder = os.path.join(data_root(), "sf0.001")
     for table in ("original_data", "replacement_data", "snapshot_series"):
