@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from bagdelta.llm.batches import map_texts, read
+from bagdelta.llm.batches import map_texts, read, small_batches
 from bagdelta.llm.cuts import strings, text_bytes
 from bagdelta.llm.files import tokenizer_file
 from bagdelta.sources.catalog import stage
@@ -303,9 +303,10 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     """Pieces of ``docs`` (``doc_id, text``) with a digest of their ids and their place in a sequence."""
     pieces = cut_pieces(docs.select("doc_id", "text"), tokenizer_file("word_bpe_49k.json", tokenizer_dir))
     row = F.monotonically_increasing_id().alias("row")
-    pieces = stage(
-        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), row), "packing_pieces"
-    )
+    with small_batches(docs.sparkSession):
+        pieces = stage(
+            pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), row), "packing_pieces"
+        )
     places = pack(pieces, ["row"])
     return pieces.join(places, "row").select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"

@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -64,6 +65,21 @@ def test_packing_places_every_token_once(spark):
     assert len(by_sequence) <= -(-sum(r["length"] for r in rows) // 4_096) + 1
 
 
+def test_packing_gets_documents_in_small_batches(spark, monkeypatch):
+    setting, sizes, stage = "spark.sql.execution.arrow.maxRecordsPerBatch", {}, packing.stage
+
+    def observed(df, purpose):
+        rows = spark.range(0, 3_000, 1, 1).mapInArrow(lambda batches: (pa.record_batch({"n": [b.num_rows]}) for b in batches), "n long")
+        sizes[purpose] = max(r["n"] for r in rows.collect())
+        return stage(df, purpose)
+
+    monkeypatch.setattr(packing, "stage", observed)
+    before = spark.conf.get(setting)
+    packing.pack_documents(spark.createDataFrame([(1, "a few words"), (2, None)], "doc_id long, text string"))
+    assert sizes["packing_pieces"] == 1_000 and sizes["packing_blocks"] == 3_000
+    assert spark.conf.get(setting) == before
+
+
 def test_crossover_keeps_every_piece_once():
     rng = random.Random(5)
     length = [rng.randint(1, 4_096) for _ in range(400)]
